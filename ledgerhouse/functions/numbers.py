@@ -44,82 +44,86 @@ def number_words_negative(c: Column) -> Column:
     return F.lower(c).startswith(F.lit("minus"))
 
 
-def _word_array(words):
-    return F.array(*[F.lit(w) for w in words])
-
-
-def _below_thousand(v: Column) -> Column:
-    """Words for 1..999; NULL for 0 so that concat_ws skips it."""
-    small = _word_array(SMALL_NUMBER_WORDS)
-    tens = _word_array(TENS_WORDS)
-    h = F.floor(v / 100).cast("int")
-    r = (v % 100).cast("int")
-    hundreds = F.when(h > 0, F.concat(F.element_at(small, h + 1), F.lit(" hundred")))
-    rest = F.when(
-        r >= 20,
-        F.concat_ws(
-            " ",
-            F.element_at(tens, F.floor(r / 10).cast("int") - 1),
-            F.when(r % 10 > 0, F.element_at(small, r % 10 + 1)),
-        ),
-    ).when(r > 0, F.element_at(small, r + 1))
-    return F.when(v > 0, F.concat_ws(" ", hundreds, rest))
-
-
-def spell_whole_number(n: Column) -> Column:
-    """Lowercase short-scale English for a non-negative whole number (bigint).
-
-    Single spaces, no hyphens, no 'and': 110015 -> 'one hundred ten thousand fifteen'.
+def _sql_array(words) -> str:
+    return "array(" + ", ".join(f"'{w}'" for w in words) + ")"
+
+
+def below_thousand_sql(v: str) -> str:
+    """SQL for the words of an int expression in 1..999; NULL for 0 (skipped by concat_ws)."""
+    small = _sql_array(SMALL_NUMBER_WORDS)
+    tens = _sql_array(TENS_WORDS)
+    return (
+        f"CASE WHEN {v} > 0 THEN concat_ws(' ', "
+        f"CASE WHEN {v} div 100 > 0 THEN concat(element_at({small}, CAST({v} div 100 + 1 AS INT)), ' hundred') END, "
+        f"CASE WHEN {v} % 100 >= 20 THEN concat_ws(' ', element_at({tens}, CAST(({v} % 100) div 10 - 1 AS INT)), "
+        f"CASE WHEN {v} % 10 > 0 THEN element_at({small}, CAST({v} % 10 + 1 AS INT)) END) "
+        f"WHEN {v} % 100 > 0 THEN element_at({small}, CAST({v} % 100 + 1 AS INT)) END) END"
+    )
+
+
+def spell_sql(n: str) -> str:
+    """SQL spelling a non-negative BIGINT column or parameter `n` in lowercase English.
+
+    Short scale, single spaces, no hyphens, no 'and': 110015 -> 'one hundred ten
+    thousand fifteen'. `n` should be a column or parameter name, not a long expression.
     """
-    n = n.cast("long")
     parts = []
     for power in range(len(SCALE_WORDS), -1, -1):
-        group = (F.floor(n / F.lit(10 ** (3 * power)).cast("long")) % 1000).cast("int")
-        words = _below_thousand(group)
+        group = f"(({n} div {10 ** (3 * power)}L) % 1000)"
+        words = below_thousand_sql(group)
         if power > 0:
-            words = F.when(group > 0, F.concat(words, F.lit(" " + SCALE_WORDS[power - 1])))
+            words = f"CASE WHEN {group} > 0 THEN concat({words}, ' {SCALE_WORDS[power - 1]}') END"
         parts.append(words)
-    return F.when(n == 0, F.lit("zero")).when(n > 0, F.concat_ws(" ", *parts))
+    return f"CASE WHEN {n} = 0 THEN 'zero' WHEN {n} > 0 THEN concat_ws(' ', {', '.join(parts)}) END"
 
 
-def amount_to_words(amount: Column) -> Column:
-    """Spell the whole part of an amount rounded to cents; negative amounts get 'minus '."""
-    cents = F.round(amount, 2)
-    whole = F.floor(F.abs(cents)).try_cast("long")
-    words = spell_whole_number(whole)
-    return F.when(cents < 0, F.concat(F.lit("minus "), words)).otherwise(words)
+def spell_whole_number(column_name: str) -> Column:
+    """Spelling of a non-negative bigint column, by name."""
+    return F.expr(spell_sql(f"`{column_name}`"))
 
 
-def words_to_value(key: Column, low: int = 0, high: int = 200000) -> Column:
-    """Value of a lookup key written as number words, checked against its spelling.
+def whole_part_of_amount(amount: Column) -> Column:
+    """Whole part of the magnitude of an amount rounded to cents (half away from zero)."""
+    return F.floor(F.abs(F.round(amount, 2))).try_cast("long")
 
-    Parses the words arithmetically, then accepts the result only when it lies in
-    [low, high] and its canonical spelling equals the key exactly. That is the same
-    answer as an exact lookup in the vocabulary, without a join; it backs the SQL
-    function that ad-hoc queries call.
+
+def with_amount_words(df, amount_col: str, out_col: str):
+    """Add out_col: the whole part of the amount spelled, 'minus ' in front when negative."""
+    tmp = f"_{out_col}_whole"
+    words = spell_whole_number(tmp)
+    return df.withColumn(tmp, whole_part_of_amount(F.col(amount_col))).withColumn(
+        out_col,
+        F.when(F.round(F.col(amount_col), 2) < 0, F.concat(F.lit("minus "), words)).otherwise(words),
+    ).drop(tmp)
+
+
+def words_parse_sql(key: str) -> str:
+    """SQL parsing a lookup key of number words into a BIGINT; NULL on an unknown word.
+
+    Units add, 'hundred' multiplies the running group, 'thousand' closes the group.
+    The result is only a candidate: callers accept it only when its spelling equals
+    the key and it lies in the vocabulary range, which makes it an exact lookup.
     """
     values = {w: i for i, w in enumerate(SMALL_NUMBER_WORDS)}
     values.update({w: 20 + 10 * i for i, w in enumerate(TENS_WORDS)})
-    word_map = F.create_map(*[x for w, v in values.items() for x in (F.lit(w), F.lit(v).cast("long"))])
-    tokens = F.split(key, " ")
-    init = F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("cur"), F.lit(True).alias("ok"))
-
-    def step(acc, w):
-        v = F.element_at(word_map, w)
-        return (
-            F.when(w == "hundred", F.struct(acc["total"].alias("total"), (acc["cur"] * 100).alias("cur"), acc["ok"].alias("ok")))
-            .when(w == "thousand", F.struct(((acc["total"] + acc["cur"]) * 1000).alias("total"), F.lit(0).cast("long").alias("cur"), acc["ok"].alias("ok")))
-            .when(v.isNotNull(), F.struct(acc["total"].alias("total"), (acc["cur"] + v).alias("cur"), acc["ok"].alias("ok")))
-            .otherwise(F.struct(acc["total"].alias("total"), acc["cur"].alias("cur"), F.lit(False).alias("ok")))
-        )
-
-    parsed = F.aggregate(tokens, init, step)
-    value = parsed["total"] + parsed["cur"]
-    return F.when(
-        parsed["ok"] & (value >= low) & (value <= high) & (spell_whole_number(value) == key), value
+    word_map = "map(" + ", ".join(f"'{w}', {v}L" for w, v in values.items()) + ")"
+    return (
+        f"aggregate(split({key}, ' '), named_struct('total', 0L, 'cur', 0L, 'ok', true), "
+        f"(acc, w) -> CASE "
+        f"WHEN w = 'hundred' THEN named_struct('total', acc.total, 'cur', acc.cur * 100, 'ok', acc.ok) "
+        f"WHEN w = 'thousand' THEN named_struct('total', (acc.total + acc.cur) * 1000, 'cur', 0L, 'ok', acc.ok) "
+        f"WHEN element_at({word_map}, w) IS NOT NULL "
+        f"THEN named_struct('total', acc.total, 'cur', acc.cur + element_at({word_map}, w), 'ok', acc.ok) "
+        f"ELSE named_struct('total', acc.total, 'cur', acc.cur, 'ok', false) END, "
+        f"acc -> CASE WHEN acc.ok THEN acc.total + acc.cur END)"
     )
 
 
+def number_words_key_sql(txt: str) -> str:
+    """SQL form of number_words_key."""
+    return f"btrim(replace(replace(replace(lower({txt}), '-', ' '), ' and', ''), 'minus ', ''), ' ')"
+
+
 def parse_decimal_amount(t: Column) -> Column:
     """Double value of decimal text (already trimmed); NULL otherwise."""
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))

@@ -57,7 +57,7 @@ def calendar_size(start: str, end: str) -> int:
 def number_readings(spark: SparkSession, low: int = 0, high: int = 200000) -> DataFrame:
     """Every integer from low to high inclusive with its lowercase English spelling."""
     return spark.range(int(low), int(high) + 1).select(
-        F.col("id").alias("num"), spell_whole_number(F.col("id")).alias("num_reading")
+        F.col("id").alias("num"), spell_whole_number("id").alias("num_reading")
     )
 
 

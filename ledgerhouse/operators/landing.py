@@ -10,6 +10,7 @@ be computed with one keyed aggregation instead of replaying batches one by one.
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerhouse.functions.text import DECIMAL_PATTERN, decimal_to_double, missing_to_null, trim_spaces
 from ledgerhouse.schemas import (
@@ -201,8 +202,19 @@ def mark_value(df: DataFrame, column: str = "load_timestamp"):
     return df.agg(F.max(column).alias("m")).first()["m"]
 
 
+def stamp_literal(value, dtype) -> Column:
+    """A timestamp literal of the column's own type, independent of time zones.
+
+    Values collected from a timestamp-without-time-zone column are wall-clock times;
+    turning them back into literals through text keeps them exact.
+    """
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
+    return F.lit(value)
+
+
 def newer_than(df: DataFrame, mark, column: str = "load_timestamp") -> DataFrame:
     """Rows strictly newer than the mark; every row when the mark is NULL (empty target)."""
     if mark is None:
         return df
-    return df.where(F.col(column) > F.lit(mark))
+    return df.where(F.col(column) > stamp_literal(mark, df.schema[column].dataType))

@@ -90,7 +90,7 @@ def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_to_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole part of each amount spelled in lowercase English."""
     af = Warehouse(spark, data_dir).table("amount_figures")
-    return af.select("figure_id", "amount", nw.amount_to_words(F.col("amount")).alias("words"))
+    return nw.with_amount_words(af.select("figure_id", "amount"), "amount", "words")
 
 
 def number_readings(spark: SparkSession, data_dir: str) -> DataFrame:

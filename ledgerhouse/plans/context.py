@@ -49,14 +49,19 @@ class Warehouse:
 
     @cached_property
     def vocab(self) -> DataFrame:
-        """The number-word vocabulary, broadcast when its configured size allows."""
+        """The number-word vocabulary, broadcast when its configured size allows.
+
+        Generated once per job and kept in memory (recomputed from its range if an
+        executor is lost), since every cleaning pass looks amounts up in it.
+        """
         lo, hi = self.words_range
-        return gen.broadcast_if_bounded(gen.number_readings(self.spark, lo, hi), hi - lo + 1)
+        vocab = gen.number_readings(self.spark, lo, hi).cache()
+        return gen.broadcast_if_bounded(vocab, hi - lo + 1)
 
     @cached_property
     def date_dim(self) -> DataFrame:
         start, end = self.calendar_range
-        return gen.date_dim(self.spark, start, end)
+        return gen.date_dim(self.spark, start, end).cache()
 
     @property
     def calendar_bounds(self):
