@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 from ledgerhouse.operators import generators as gen
 from ledgerhouse.operators import landing as ld
 from ledgerhouse.operators import silver as sv
+from ledgerhouse.sources.store import TableStore, new_work_dir
 
 
 class Warehouse:
     """Lazily built frames shared by the reports of one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = False):
+        """materialize: write silver once to the shared work folder and read it back, for
+        jobs where many branches (checks, models) consume it; single-pass reports leave it
+        lazy so Catalyst can prune and fuse the whole pipeline."""
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self.materialize = materialize
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
@@ -87,7 +92,12 @@ class Warehouse:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return sv.silver_transactions(self.final_landing, self.vocab, stamp=self.final_mark)
+        silver = sv.silver_transactions(self.final_landing, self.vocab, stamp=self.final_mark)
+        if not self.materialize:
+            return silver
+        store = TableStore(self.spark, new_work_dir(self.spark, "silver"))
+        store.write("silver", silver)
+        return store.read("silver")
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -92,7 +92,7 @@ def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the three marts and the revenue lost to undated facts."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse(spark, data_dir, materialize=True)
     return star.mart_totals(
         star.sales_monthly(wh.fact, wh.date_dim),
         star.sales_by_customer(wh.fact, wh.customer_dim),
