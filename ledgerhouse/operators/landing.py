@@ -127,17 +127,18 @@ def landing_versions(landing: DataFrame, changes: DataFrame) -> DataFrame:
     return base.unionByName(later)
 
 
-_LATEST_FIRST = [
-    F.col("_from_batch").desc(),
-    F.col("load_timestamp").desc(),
-    F.col("file_name").desc(),
-    F.col("file_row").desc(),
-]
+def _latest_first():
+    return [
+        F.col("_from_batch").desc(),
+        F.col("load_timestamp").desc(),
+        F.col("file_name").desc(),
+        F.col("file_row").desc(),
+    ]
 
 
 def latest_per_id(versions: DataFrame) -> DataFrame:
     """Keep the newest version of each transaction_id (batches in stamp order, then line order)."""
-    w = Window.partitionBy("transaction_id").orderBy(*_LATEST_FIRST)
+    w = Window.partitionBy("transaction_id").orderBy(*_latest_first())
     return versions.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*LANDING_COLUMNS)
 
 

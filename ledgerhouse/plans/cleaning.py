@@ -15,6 +15,7 @@ from ledgerhouse.functions.keys import (
     TRANSACTION_KEY_PARTS,
     key_of,
 )
+from ledgerhouse.functions.text import MISSING_TOKENS
 from ledgerhouse.functions.text import blank_to_null as blank
 from ledgerhouse.operators import generators as gen
 from ledgerhouse.operators import landing as ld
@@ -147,3 +148,37 @@ def append_null_member(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension with its NULL member."""
     return Warehouse(spark, data_dir).date_dim
+
+
+# Reference SQL (DuckDB) for the reports above, used to test them.
+BLANK_TO_NULL_SQL = (
+    "SELECT transaction_id, "
+    + ", ".join(f"nullif(trim({c}, ' '), '') AS {c}" for c in CLEANED_TEXT)
+    + " FROM landing_rows"
+)
+ROUND_TO_INT_SQL = (
+    "SELECT transaction_id, quantity, CAST(round_even(quantity, 0) AS INTEGER) AS quantity_int FROM landing_rows"
+)
+DETECT_NUMBER_WORDS_SQL = "SELECT text_id, regexp_full_match(amount_text, '[A-Za-z -]+') AS is_words FROM amount_texts"
+NORMALIZE_NUMBER_WORDS_SQL = (
+    "SELECT text_id, trim(replace(replace(replace(lower(amount_text), '-', ' '), ' and', ''), 'minus ', ''), ' ') "
+    "AS lookup_key, starts_with(lower(amount_text), 'minus') AS negative FROM amount_texts"
+)
+_TOKENS_SQL = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
+MISSING_TO_NULL_SQL = (
+    "SELECT file_name, batch_ts, file_row, "
+    + ", ".join(f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END AS {c}" for c in RAW_FIELDS)
+    + " FROM txn_files"
+)
+BRONZE_TRANSACTIONS_SQL = "SELECT " + ", ".join(LANDING_COLUMNS) + " FROM landing_rows"
+DATE_SPINE_SQL = (
+    "SELECT CAST(d AS DATE) AS date_day FROM build_ranges, "
+    "unnest(range(CAST(range_start AS DATE), CAST(range_end AS DATE), INTERVAL 1 DAY)) AS t(d) "
+    "WHERE range_name = 'calendar_days'"
+)
+CALENDAR_ATTRIBUTES_SQL = (
+    "SELECT date_day AS date, CAST(dayofmonth(date_day) AS INTEGER) AS day_of_month, "
+    "CAST(month(date_day) AS INTEGER) AS month_of_year, CAST(year(date_day) AS INTEGER) AS year_number, "
+    "strftime(date_day, '%A') AS day_of_week, CAST((dayofyear(date_day) - 1) // 7 + 1 AS INTEGER) AS week_of_year, "
+    "CAST(quarter(date_day) AS INTEGER) AS quarter_of_year FROM (" + DATE_SPINE_SQL + ") s"
+)

@@ -174,3 +174,14 @@ def late_arrivals_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("d").isNull()).alias("undated"),
         F.countDistinct(F.when(F.col("d").isNotNull(), F.date_trunc("month", F.col("d")))).alias("months_touched"),
     )
+
+
+# Reference SQL (DuckDB) for the reports above, used to test them.
+HIGH_WATER_MARK_SQL = (
+    "SELECT 'landing_rows' AS table_name, max(load_timestamp) AS mark FROM landing_rows "
+    "UNION ALL SELECT 'txn_files' AS table_name, max(batch_ts) AS mark FROM txn_files"
+)
+DUPLICATE_RAW_LINES_SQL = (
+    "SELECT file_name, batch_ts, min(file_row) AS first_row, count(*) AS copies FROM txn_files "
+    "GROUP BY file_name, batch_ts, " + ", ".join(RAW_FIELDS) + " HAVING count(*) >= 2"
+)
