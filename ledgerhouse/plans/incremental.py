@@ -100,16 +100,26 @@ class IncrementalWarehouse:
             return None
         return ld.mark_value(self.store.read(name))
 
-    def _slice(self, log: DataFrame, mark):
-        """Log rows newer than a relation's mark, and the stamp rule for them."""
-        if mark is None:
-            first = log.where(F.col("_from_batch") == 0)
-            return first, ld.mark_value(first)
-        return ld.newer_than(log, mark).where(F.col("_from_batch") == 1), None
+    def _slices(self, log: DataFrame, mark) -> list[tuple[DataFrame, object]]:
+        """Log rows newer than a relation's mark, as (rows, stamp) slices in apply order.
 
-    def _silver_slice(self, log: DataFrame, mark) -> DataFrame:
-        rows, stamp = self._slice(log, mark)
-        return sv.silver_transactions(rows.select(*LANDING_COLUMNS), self.wh.vocab, stamp=stamp)
+        A NULL mark (no table yet, or an empty one) means everything: the first-build
+        rows stamped with their own mark, then every batch row after them.
+        """
+        if mark is not None:
+            return [(ld.newer_than(log, mark).where(F.col("_from_batch") == 1), None)]
+        first = log.where(F.col("_from_batch") == 0)
+        first_mark = ld.mark_value(first)
+        later = log.where(F.col("_from_batch") == 1)
+        if first_mark is not None:
+            later = ld.newer_than(later, first_mark)
+        return [(first, first_mark), (later, None)]
+
+    def _silver_slices(self, log: DataFrame, mark) -> list[DataFrame]:
+        return [
+            sv.silver_transactions(rows.select(*LANDING_COLUMNS), self.wh.vocab, stamp=stamp)
+            for rows, stamp in self._slices(log, mark)
+        ]
 
     def refresh(self, cycle: int) -> None:
         log = self.log()
@@ -121,14 +131,16 @@ class IncrementalWarehouse:
             if name == QUARANTINE:
                 self._refresh_quarantine(cycle, log, mark)
                 continue
-            new = self._silver_slice(log, mark)
-            if name == SILVER:
-                merged = self._replace(SILVER, new, "transaction_id")
-            elif name == FACT:
-                merged = self._replace(FACT, sv.transaction_fact(new), "transaction_id")
-            else:
-                build = {CUSTOMERS: sv.customer_dim, PRODUCTS: sv.product_dim, LOCATIONS: sv.location_dim}[name]
-                merged = self._members(name, build(new))
+            merged = self.store.read(name) if self.store.exists(name) else None
+            for new in self._silver_slices(log, mark):
+                if name == SILVER:
+                    merged = new if merged is None else ld.merge_upsert(merged, new, "transaction_id")
+                elif name == FACT:
+                    new = sv.transaction_fact(new)
+                    merged = new if merged is None else ld.merge_upsert(merged, new, "transaction_id")
+                else:
+                    build = {CUSTOMERS: sv.customer_dim, PRODUCTS: sv.product_dim, LOCATIONS: sv.location_dim}[name]
+                    merged = self._members(merged, build(new))
             self.store.write(name, merged)
 
     def _replace(self, name: str, new: DataFrame, key: str) -> DataFrame:
@@ -136,12 +148,13 @@ class IncrementalWarehouse:
             return new
         return ld.merge_upsert(self.store.read(name), new, key)
 
-    def _members(self, name: str, new: DataFrame) -> DataFrame:
+    @staticmethod
+    def _members(current: DataFrame | None, new: DataFrame) -> DataFrame:
         """Members are added or restamped, never removed."""
-        if not self.store.exists(name):
+        if current is None:
             return new
         cols = new.columns
-        both = self.store.read(name).select(*cols).unionByName(new)
+        both = current.select(*cols).unionByName(new)
         attrs = [c for c in cols if c not in ("id", "load_timestamp")]
         return both.groupBy("id").agg(
             *[F.any_value(c, True).alias(c) for c in attrs], F.max("load_timestamp").alias("load_timestamp")
