@@ -150,7 +150,7 @@ def date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).date_dim
 
 
-# Reference SQL (DuckDB) for the reports above, used to test them.
+# SQL (DuckDB) stating what the reports above return, used to test them.
 BLANK_TO_NULL_SQL = (
     "SELECT transaction_id, "
     + ", ".join(f"nullif(trim({c}, ' '), '') AS {c}" for c in CLEANED_TEXT)

@@ -176,7 +176,7 @@ def late_arrivals_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the reports above, used to test them.
+# SQL (DuckDB) stating what the reports above return, used to test them.
 HIGH_WATER_MARK_SQL = (
     "SELECT 'landing_rows' AS table_name, max(load_timestamp) AS mark FROM landing_rows "
     "UNION ALL SELECT 'txn_files' AS table_name, max(batch_ts) AS mark FROM txn_files"

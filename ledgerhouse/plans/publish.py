@@ -18,7 +18,7 @@ from ledgerhouse.sources.csv import csv_chunk_sink as write_chunks
 from ledgerhouse.sources.csv import csv_read
 from ledgerhouse.sources.store import TableStore, new_work_dir
 
-# The reference warehouse loads CSV in chunks of ten rows.
+# CSV chunks hold ten rows each, the size the upstream loader uses.
 CHUNK_ROWS = 10
 
 _REVENUE_SQL = (
