@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.llm import quality_rules
+from ledgerhouse.llm import ngram_join, quality_rules
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and quality verdict of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return docs.select("doc_id", quality_rules.quality(docs).alias("q")).select("doc_id", "q.*")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class, number of similar texts and number of exact copies of every document."""
+    return ngram_join.similarity_classes(spark.read.parquet(f"{data_dir}/documents.parquet"))
