@@ -20,11 +20,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.textbatch import TextBatch
-from ledgerhouse.llm.work import connected, stored
+from ledgerhouse.llm.work import connected, document_key, stored
 
 NGRAM = 5
 THRESHOLD = 0.8
@@ -119,11 +119,6 @@ def _compare(nodes: pa.Array, sides: pa.Array, grams: pa.Array, threshold: float
     return pa.array(out, pa.list_(pa.struct([("node", pa.int64()), ("links", pa.int64()), ("root", pa.int64())])))
 
 
-def document_key() -> Column:
-    """doc_id, or a negative number from the text where it is null."""
-    return F.coalesce(F.col("doc_id").cast("long"), -F.pmod(F.xxhash64("text"), F.lit(2**62)) - 1)
-
-
 def similarity_classes(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """One row per document: doc_id, class_id, n_links, n_copies.
 

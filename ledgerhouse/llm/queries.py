@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.llm import ngram_join, quality_rules
+from ledgerhouse.llm import decontamination, ngram_join, quality_rules, url_filter
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,3 +14,24 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class, number of similar texts and number of exact copies of every document."""
     return ngram_join.similarity_classes(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+#: Hosts and sections that are left out or let through: host, start of the path, verdict.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL under URL_RULES."""
+    listed = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), listed).drop("url")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items found in each document, with the share of the item it contains."""
+    docs, items = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "benchmark"))
+    return decontamination.find_items(docs, items)

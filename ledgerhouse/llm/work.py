@@ -1,10 +1,13 @@
-"""Intermediate tables in the cluster's shared work folder, and connected groups of rows."""
+"""Shared steps of the corpus jobs: document keys, intermediate tables, size-checked broadcasts, connected groups."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.sources.store import new_work_dir
 
+#: Rows of a few numbers and short strings; about 100 MB at most.
+BROADCAST_ROWS = 1_000_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """df written to the shared work folder and read back, so that lost executors cost no recomputation."""
@@ -14,6 +17,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def document_key() -> Column:
+    """doc_id, or a negative number from the text where it is null."""
+    return F.coalesce(F.col("doc_id").cast("long"), -F.pmod(F.xxhash64("text"), F.lit(2**62)) - 1)
+
+
+def small_side(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """df marked for broadcast if it has at most so many rows; a larger one is left to a shuffled join."""
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """(node, root) for each node of the edges (a, b): root is the smallest node it is connected to.
 
