@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhouse.llm import decontamination, ngram_join, quality_rules, url_filter
+from ledgerhouse.llm import decontamination, mixing, ngram_join, quality_rules, secret_scan, url_filter
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +35,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items found in each document, with the share of the item it contains."""
     docs, items = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "benchmark"))
     return decontamination.find_items(docs, items)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return docs.select("doc_id", secret_scan.secrets(docs["text"]).alias("s")).select("doc_id", "s.*")
+
+
+def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in a mix of all sources by tempered weights."""
+    mixed = mixing.in_mixed_order(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return mixed.select("doc_id", *mixing.RESULT)

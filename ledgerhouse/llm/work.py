@@ -34,7 +34,8 @@ def connected(edges: DataFrame) -> DataFrame:
     smaller neighbours to the smallest one it knows, until the edges form stars. Each step
     is an aggregation and a join, so no component has to fit into a task.
     """
-    state, links = None, edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "links")
+    state = None
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
