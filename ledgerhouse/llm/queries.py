@@ -1,8 +1,9 @@
 """Corpus jobs over a data folder: each takes (spark, data_dir) and returns its full result."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerhouse.llm import decontamination, mixing, ngram_join, quality_rules, secret_scan, url_filter
+from ledgerhouse.llm import decontamination, mixing, ngram_join, quality_rules, secret_scan, toxicity, url_filter
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +48,12 @@ def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in a mix of all sources by tempered weights."""
     mixed = mixing.in_mixed_order(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return mixed.select("doc_id", *mixing.RESULT)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out."""
+    docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    known = labels.where(~held_out & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("string").alias("label"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs["text"], docs.join(known, "doc_id")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -50,6 +50,16 @@ def segment_sum(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def runs(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Slices of about so many bytes; a longer text is a slice of its own."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(texts):
+        until = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield texts.slice(at, until - at)
+        at = until
+
+
 class TextBatch:
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         self.data, self.offsets = data, offsets
@@ -71,14 +81,8 @@ class TextBatch:
 
     @staticmethod
     def slices(texts: pa.Array, lower: bool = False) -> Iterator["TextBatch"]:
-        """The texts in runs of about SLICE_BYTES, in order; a longer text is a run of its own."""
-        sizes = pc.binary_length(texts.cast(pa.large_string())).fill_null(0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(sizes)
-        at = 0
-        while at < len(texts):
-            until = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, "right")))
-            yield TextBatch.of(texts.slice(at, until - at), lower)
-            at = until
+        """The texts in the runs of `runs`, in order."""
+        return (TextBatch.of(run, lower) for run in runs(texts))
 
     def take(self, keep: np.ndarray) -> "TextBatch":
         """The texts that a boolean mask keeps."""
