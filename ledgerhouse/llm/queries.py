@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm import decontamination, mixing, ngram_join, quality_rules, secret_scan, toxicity, url_filter
+from ledgerhouse.llm import decontamination, language_id, mixing, ngram_join, quality_rules, secret_scan, toxicity, url_filter
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +57,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     known = labels.where(~held_out & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("string").alias("label"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs["text"], docs.join(known, "doc_id")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of the documents is held out."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    known = docs.where(~held_out & F.col("lang").isNotNull()).select(F.col("lang").alias("label"), "text")
+    guessed = docs.select("doc_id", held_out.alias("held_out"), language_id.language(docs["text"], known).alias("g"))
+    return guessed.select("doc_id", "held_out", "g.*")
