@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm import decontamination, language_id, mixing, ngram_join, quality_rules, secret_scan, toxicity, url_filter
+from ledgerhouse.llm import (
+    decontamination,
+    language_id,
+    license_scan,
+    mixing,
+    ngram_join,
+    passage_dedup,
+    quality_rules,
+    secret_scan,
+    toxicity,
+    url_filter,
+)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +77,22 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     known = docs.where(~held_out & F.col("lang").isNotNull()).select(F.col("lang").alias("label"), "text")
     guessed = docs.select("doc_id", held_out.alias("held_out"), language_id.language(docs["text"], known).alias("g"))
     return guessed.select("doc_id", "held_out", "g.*")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences in every document that holds any."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return license_scan.find_licenses(docs, spark.createDataFrame(license_scan.KNOWN, "license string, text string"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and the digest of what remains."""
+    cut = passage_dedup.remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
