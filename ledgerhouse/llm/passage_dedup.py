@@ -10,10 +10,12 @@ suffixes would find, done by prefix doubling on a sparse set of suffixes:
 2. Positions are ranked by their seed. Those with a unique rank leave.
 3. The others are ranked again by everything their stretches cover. All but the first of
    equal ones are repeats.
-4. Only where one seed is left with different surroundings, which is at the edges of shared
-   passages, the single stretches of LENGTH bytes are ranked.
+4. Where one seed is left with different surroundings, which is at the edges of shared
+   passages, blocks of eight stretches are ranked by the core that the eight have in common, and
+   again those with a unique rank leave. Of the rest, each stretch is compared by itself.
 
-Ranks are hashes, 128 bits in the steps that decide on removal, so that no global order has to be kept.
+Ranks are 64-bit hashes, so that no global order has to be kept. A removal takes equality in
+a second hash or in the bytes around the core too.
 Groups are only aggregated and joined, so that none has to fit into a task.
 
 Defined results: null and empty texts and those under LENGTH bytes stay as they are. Rows
@@ -50,7 +52,7 @@ def seeds(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def groups_of_stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    """Neighbouring stretches with the same seed: text, offset of the first, how many, hash of the seed, hash of all they cover."""
+    """Neighbouring stretches with the same seed: text, offset of the first, how many, distance to the seed, hash of the seed and of all they cover."""
     at = 0
     for part in runs(texts, PIECE_BYTES):
         whole = TextBatch.of(part)
@@ -68,30 +70,48 @@ def groups_of_stretches(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
                 start, n = inside[new], np.diff(np.append(new, len(inside)))
                 text = owner[start]
                 covered = piece.span_hashes(start, start + n - 1 + LENGTH)
-                yield at + text, start + low - whole.offsets[text], n, hashes[seed[new]].view(np.int64), covered.view(np.int64)
+                yield at + text, start + low - whole.offsets[text], n, seed[new] - start, hashes[seed[new]].view(np.int64), covered.view(np.int64)
         at += len(part)
 
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, tags = (batch.column(c).to_numpy() for c in ("key", "tag"))
-        for text, start, n, seed, covered in groups_of_stretches(batch.column("text")):
+        for text, start, n, lead, seed, covered in groups_of_stretches(batch.column("text")):
             place = (start << TAG_BITS) | tags[text]
-            yield pa.record_batch([pa.array(x) for x in (keys[text], place, n, seed, covered)], ["key", "place", "n", "seed", "covered"])
-
-
-def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch([pa.array(x) for x in (keys[text], place, n, lead, seed, covered)], ["key", "place", "n", "lead", "seed", "covered"])
+
+
+def blocks_of_eight(data: np.ndarray, start: np.ndarray, n: np.ndarray, lead: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The groups of one text cut into blocks of up to eight stretches, at fixed distances from the seed.
+
+    Gives per block the offset of the first stretch, how many there are, the hash of the core
+    that all eight have in common, and the bytes before and after it, up to seven each.
+    Byte k of either is at bit 8 * k. The top byte of the first says which of the eight there are.
+    """
+    lowest = (lead - n + 1) // 8
+    count = lead // 8 - lowest + 1
+    group = np.repeat(np.arange(len(start)), count)
+    block = np.arange(len(group)) - np.repeat(np.cumsum(count) - count, count) + lowest[group]
+    at = (start + lead)[group] - 8 * block - 7
+    low, high = np.maximum(0, start[group] - at), np.minimum(7, (start + n - 1)[group] - at)
+    core = TextBatch(data, np.array([0, len(data)])).span_hashes(at + 7, at + LENGTH)
+    before, after = low * 8 + high << 56, np.zeros(len(at), np.int64)
+    for k in range(7):
+        before |= np.where(k >= low, data[np.maximum(at + k, 0)].astype(np.int64) << 8 * k, 0)
+        after |= np.where(k < high, data[np.minimum(at + LENGTH + k, len(data) - 1)].astype(np.int64) << 8 * k, 0)
+    return at + low, high - low + 1, core.view(np.int64), before, after
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        parts = []
         for key, tag, text, groups in zip(*(batch.column(c) for c in ("key", "tag", "text", "groups"))):
-            body = TextBatch.of(pa.array([text.as_py()], pa.string()))
-            start, n, seed = (groups.values.field(c).to_numpy() for c in ("start", "n", "seed"))
-            each = np.repeat(start - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
-            covered = body.span_hashes(each, each + LENGTH).view(np.int64)
-            columns = [np.full(len(each), key.as_py()), (each << TAG_BITS) | tag.as_py(), np.ones(len(each), np.int64), np.repeat(seed, n), covered]
-            yield pa.record_batch([pa.array(x) for x in columns], ["key", "place", "n", "seed", "covered"])
-
-
-STRETCHES = "key long, place long, n long, seed long, covered long"
+            data = np.frombuffer(text.as_py().encode(), np.uint8)
+            start, *rest = blocks_of_eight(data, *(groups.values.field(c).to_numpy() for c in ("start", "n", "lead")))
+            parts.append((np.full(len(start), key.as_py()), (start << TAG_BITS) | tag.as_py(), *rest))
+        if parts:
+            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*parts)], ["key", "place", "n", "core", "before", "after"])
 
 
 def without(texts: pa.Array, removed: pa.Array) -> pa.Array:
@@ -114,36 +134,50 @@ def without(texts: pa.Array, removed: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), spans], ["kept", "removed"])
 
 
-def repeats(found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that aren't the first with their seed and cover, and the first of each such class."""
-    first = found.groupBy("seed", "covered").agg(F.min(F.struct("key", "place", "n")).alias("first"), F.count("*").alias("rows"))
+def repeats(found: DataFrame, rank: str, *same: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that equal an earlier one in rank and the columns `same`; and the first of each class whose rank has several."""
+    rest = [c for c in found.columns if c not in (rank, *same)]
+    first = found.groupBy(rank, *same).agg(F.min(F.struct(*rest)).alias("first"), F.count("*").alias("rows"))
     first = stored(first, "first-stretches")
     start = F.shiftright("place", TAG_BITS)
     later = (F.col("key") > F.col("first.key")) | (start > F.shiftright("first.place", TAG_BITS))
-    return found.join(first.where("rows > 1"), ["seed", "covered"]).where(later).select("key", "place", "n"), first
+    repeated = found.join(first.where("rows > 1"), [rank, *same]).where(later).select("key", "place", "n")
+    several = first.groupBy(rank).agg(F.count("*").alias("classes")).where("classes > 1").select(rank)
+    return repeated, first.join(several, rank).select(rank, *same, "first.*")
+
+
+def single_stretches(blocks: DataFrame) -> DataFrame:
+    """The stretches of blocks, each with the seven bytes that it has besides the core."""
+    each = blocks.selectExpr("*", "explode(sequence(shiftright(before, 59), shiftright(before, 56) & 7)) AS i", "shiftright(before, 59) AS low")
+    each = each.selectExpr("*", "shiftleft(1L, CAST(8 * i AS INT)) - 1 AS mask")
+    return each.selectExpr(
+        "key",
+        f"place + shiftleft(i - low, {TAG_BITS}) AS place",
+        "1L AS n",
+        "core",
+        "(after & mask) | (before & (shiftleft(1L, 56) - 1 - mask)) | shiftleft(i, 56) AS others",
+    )
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, text, kept (the remaining bytes) and removed (start and end byte of each removed run) of every document."""
     tag = F.pmod(F.xxhash64("text"), F.lit(1 << TAG_BITS))
     texts = docs.select("doc_id", document_key().alias("key"), tag.alias("tag"), "text")
-    grouped = texts.select("key", "tag", "text").mapInArrow(_grouped, STRETCHES)
+    grouped = texts.select("key", "tag", "text").mapInArrow(_grouped, "key long, place long, n long, lead long, seed long, covered long")
 
     shared = stored(grouped.groupBy("seed").agg(F.count("*").alias("rows")).where("rows > 1").select("seed"), "shared-seeds")
-    ranked = stored(grouped.join(shared, "seed"), "ranked-stretches")
-    whole, first = repeats(ranked)
+    whole, edges = repeats(stored(grouped.join(shared, "seed"), "ranked-stretches"), "seed", "covered")
 
-    # Seeds that are left with different surroundings.
-    open_seeds = first.groupBy("seed").agg(F.count("*").alias("classes")).where("classes > 1").select("seed")
-    edges = first.join(open_seeds, "seed").select("seed", "first.*")
     edges = edges.groupBy("key", (F.col("place") % (1 << TAG_BITS)).alias("tag")).agg(
-        F.collect_list(F.struct(F.shiftright("place", TAG_BITS).alias("start"), "n", "seed")).alias("groups")
+        F.collect_list(F.struct(F.shiftright("place", TAG_BITS).alias("start"), "n", "lead")).alias("groups")
     )
-    distinct = texts.join(edges, ["key", "tag"]).select("key", "tag", "text", "groups")
-    single, _ = repeats(stored(distinct.mapInArrow(_single, STRETCHES), "single-stretches"))
+    once = texts.join(edges, ["key", "tag"]).select("key", "tag", "text", "groups")
+    blocks = stored(once.mapInArrow(_blocks, "key long, place long, n long, core long, before long, after long"), "blocks")
+    eights, edges = repeats(blocks, "core", "before", "after")
+    single, _ = repeats(stored(single_stretches(edges), "single-stretches"), "core", "others")
 
     start = F.shiftright("place", TAG_BITS)
-    removed = whole.union(single).groupBy("key", (F.col("place") % (1 << TAG_BITS)).alias("tag")).agg(
+    removed = whole.union(eights).union(single).groupBy("key", (F.col("place") % (1 << TAG_BITS)).alias("tag")).agg(
         F.collect_list(F.struct(start.alias("start"), (start + F.col("n") + (LENGTH - 1)).alias("end"))).alias("spans")
     )
 
