@@ -15,6 +15,7 @@ from ledgerhouse.llm import (
     toxicity,
     url_filter,
 )
+from ledgerhouse.llm.work import small_side
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     known = labels.where(~held_out & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("string").alias("label"))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs["text"], docs.join(known, "doc_id")).alias("score"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs["text"], docs.join(small_side(known), "doc_id")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
