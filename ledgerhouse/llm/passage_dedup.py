@@ -2,7 +2,9 @@
 
 Every byte covered by a stretch of LENGTH bytes that also starts earlier (in a document
 with a smaller doc_id, or further up in the same one) is removed. This is what sorting all
-suffixes would find, done by prefix doubling on a sparse set of suffixes:
+suffixes would find, done by prefix doubling on a sparse set of suffixes. Texts that equal
+an earlier one as a whole are repeats from end to end and are left out first; they can't be
+the earliest place of any stretch. Then:
 
 1. Of each stretch, the SEED bytes with the least hash represent it. Neighbouring stretches
    mostly share theirs, so one position in about 30 stands for all. Equal stretches
@@ -31,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.textbatch import TextBatch, runs
-from ledgerhouse.llm.work import document_key, stored
+from ledgerhouse.llm.work import document_key, small_side, stored
 
 LENGTH = 100
 SEED = 40
@@ -159,11 +161,21 @@ def single_stretches(blocks: DataFrame) -> DataFrame:
     )
 
 
+def whole_copies(texts: DataFrame) -> DataFrame:
+    """All stretches (key, place, n) of each text that equals one with a smaller key."""
+    size = F.octet_length("text").cast("long")
+    digests = texts.where(size >= LENGTH).select("key", F.col("tag").alias("place"), (size - (LENGTH - 1)).alias("n"), F.md5("text").alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
+    return stored(digests.join(first, "digest").where("key > first").select("key", "place", "n").distinct(), "whole-copies")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, text, kept (the remaining bytes) and removed (start and end byte of each removed run) of every document."""
     tag = F.pmod(F.xxhash64("text"), F.lit(1 << TAG_BITS))
     texts = docs.select("doc_id", document_key().alias("key"), tag.alias("tag"), "text")
-    grouped = texts.select("key", "tag", "text").mapInArrow(_grouped, "key long, place long, n long, lead long, seed long, covered long")
+    copies = whole_copies(texts)
+    different = texts.join(small_side(copies.select("key", F.col("place").alias("tag"))), ["key", "tag"], "left_anti")
+    grouped = different.select("key", "tag", "text").mapInArrow(_grouped, "key long, place long, n long, lead long, seed long, covered long")
 
     shared = stored(grouped.groupBy("seed").agg(F.count("*").alias("rows")).where("rows > 1").select("seed"), "shared-seeds")
     whole, edges = repeats(stored(grouped.join(shared, "seed"), "ranked-stretches"), "seed", "covered")
@@ -177,7 +189,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     single, _ = repeats(stored(single_stretches(edges), "single-stretches"), "core", "others")
 
     start = F.shiftright("place", TAG_BITS)
-    removed = whole.union(eights).union(single).groupBy("key", (F.col("place") % (1 << TAG_BITS)).alias("tag")).agg(
+    removed = copies.union(whole).union(eights).union(single).groupBy("key", (F.col("place") % (1 << TAG_BITS)).alias("tag")).agg(
         F.collect_list(F.struct(start.alias("start"), (start + F.col("n") + (LENGTH - 1)).alias("end"))).alias("spans")
     )
 

@@ -8,12 +8,23 @@ from ledgerhouse.sources.store import new_work_dir
 #: Rows of a few numbers and short strings; about 100 MB at most.
 BROADCAST_ROWS = 1_000_000
 
+#: Spark's option to delete the shuffle files of a query as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """df written to the shared work folder and read back, so that lost executors cost no recomputation."""
+    """df written to the shared work folder and read back, so that lost executors cost no recomputation.
+
+    The written table replaces the shuffle files behind it, which are deleted after the write.
+    """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
