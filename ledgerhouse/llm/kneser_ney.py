@@ -3,8 +3,9 @@
 Texts are read as lower-case letters with single spaces between words. A run of ORDER
 letters is packed into one 64-bit number, the oldest letter highest, so that its shorter
 ends and its context are a mask and a shift away. Runs are counted where the texts lie;
-only their counts travel. The models are fitted from at most MOST_GRAMS runs per class,
-which bounds what is broadcast: beyond that, the rarest runs are left to the backoff.
+only their counts travel. The models are fitted from at most MOST_GRAMS runs per class and
+four times as many in all, which bounds what is broadcast: beyond that, the rarest runs are
+left to the backoff.
 """
 
 from collections.abc import Iterator
@@ -78,21 +79,30 @@ def count_runs(labelled: DataFrame) -> DataFrame:
 
 
 def bounded_counts(counts: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Per label its sorted runs and their counts, without the rarest where there are over MOST_GRAMS."""
+    """Per label its sorted runs and their counts, without the rarest where there are too many."""
     counts = stored(counts, "counts")
     power = F.floor(F.log2("n")).cast("int")
     spread = counts.groupBy("label", power.alias("power")).agg(F.count("*").alias("grams"), F.sum("n").alias("n")).toPandas()
     largest = spread.groupby("label").n.sum().nlargest(MOST_CLASSES).index
+    most = min(MOST_GRAMS, 4 * MOST_GRAMS // max(1, len(largest)))
     least = []
     for label in largest:
         kept = spread[spread.label == label].sort_values("power", ascending=False)
-        fits = kept.power[kept.grams.cumsum() <= MOST_GRAMS]
+        fits = kept.power[kept.grams.cumsum() <= most]
         least.append((label, int(2 ** fits.min()) if len(fits) else int(2 ** (kept.power.max() + 1))))
     if not least:
         return {}
-    floors = counts.sparkSession.createDataFrame(least, "label string, least long")
-    rows = counts.join(F.broadcast(floors), "label").where("n >= least").select("label", "gram", "n").toPandas().sort_values("gram")
-    return {label: (part.gram.to_numpy(), part.n.to_numpy()) for label, part in rows.groupby("label")}
+    bounds = [(i, *row) for i, row in enumerate(least)]
+    floors = counts.sparkSession.createDataFrame(bounds, "class int, label string, least long")
+    rows = counts.join(F.broadcast(floors), "label").where("n >= least").select("class", "gram", "n").toArrow()
+    owner, grams, n = (rows.column(c).to_numpy() for c in ("class", "gram", "n"))
+    out = {}
+    for i, (label, _) in enumerate(least):
+        mine = np.flatnonzero(owner == i)
+        mine = mine[np.argsort(grams[mine])]
+        if len(mine):
+            out[label] = grams[mine], n[mine]
+    return out
 
 
 def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,19 @@
 """Language of texts by one Kneser-Ney letter model per language.
 
-The language with the lowest cross-entropy per letter wins. Defined results: a text that is
-null or has no letter is `und` with score 0; so is every text if nothing was learned.
+The language with the lowest cross-entropy per letter wins. A text that even this language
+explains worse than nearly all of its own texts is marked as rejected: it is probably in a
+language that was not learned, or no language at all. The limit of each language is read
+off one in CALIBRATION_SHARE of the labelled texts.
+
+Defined results: a text that is null or has no letter is `und` with score 0 and rejected; so
+is every text if nothing was learned. A language without calibration texts rejects nothing.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +23,10 @@ from ledgerhouse.llm.textbatch import runs
 UNKNOWN = "und"
 #: Letters' worth of evidence behind a score; more would push every score to 1.
 EVIDENCE = 20
+#: One labelled text in so many, chosen by its hash, calibrates the rejection.
+CALIBRATION_SHARE = 10
+#: Share of a language's own texts that its limit lets through, and the slack above it for unseen texts.
+ACCEPTED, SLACK = 0.999, 1.1
 
 
 def cross_entropies(texts: pa.Array, models: Models) -> tuple[np.ndarray, np.ndarray]:
@@ -30,21 +42,34 @@ def cross_entropies(texts: pa.Array, models: Models) -> tuple[np.ndarray, np.nda
     return out, size > 0
 
 
-def language(text: Column, labelled: DataFrame) -> Column:
-    """(lang_pred, score) of a text, learned from (label, text)."""
-    models = labelled.sparkSession.sparkContext.broadcast(Models(bounded_counts(count_runs(labelled))))
+def guesser(models: Broadcast, limits: dict[str, float]) -> Callable[[Column], Column]:
+    """Function of a text column: best language, score, nats per letter, and whether these exceed the language's limit."""
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, cross_entropy double, rejected boolean")
     def guess(texts: pa.Array) -> pa.Array:
-        names, scores = [], []
+        labels = models.value.labels
+        highest = np.array([limits.get(label, np.inf) for label in labels] or [np.inf])
+        names, scores, nats, rejected = [], [], [], []
         for part in runs(texts):
             entropy, lettered = cross_entropies(part, models.value)
             if not len(entropy):
                 entropy, lettered = np.zeros((1, len(part))), np.zeros(len(part), bool)
-            best = entropy.argmin(0)
-            share = 1 / np.exp(EVIDENCE * np.clip(entropy.min(0) - entropy, -30, 0)).sum(0)
-            names += [models.value.labels[k] if ok else UNKNOWN for k, ok in zip(best, lettered)]
+            best, least = entropy.argmin(0), entropy.min(0)
+            share = 1 / np.exp(EVIDENCE * np.clip(least - entropy, -30, 0)).sum(0)
+            names += [labels[k] if ok else UNKNOWN for k, ok in zip(best, lettered)]
             scores += np.where(lettered, share, 0.0).tolist()
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+            nats += least.tolist()
+            rejected += (~lettered | (least > highest[best])).tolist()
+        columns = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(nats, pa.float64()), pa.array(rejected, pa.bool_())]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "cross_entropy", "rejected"])
 
-    return guess.asNondeterministic()(text)
+    return guess.asNondeterministic()
+
+
+def language(text: Column, labelled: DataFrame) -> Column:
+    """(lang_pred, score, cross_entropy, rejected) of a text, learned from (label, text)."""
+    models = labelled.sparkSession.sparkContext.broadcast(Models(bounded_counts(count_runs(labelled))))
+    aside = labelled.where(F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0)
+    own = aside.select("label", guesser(models, {})(F.col("text")).alias("g")).where("label = g.lang_pred AND NOT g.rejected")
+    limits = own.groupBy("label").agg(F.percentile_approx("g.cross_entropy", ACCEPTED).alias("limit")).collect()
+    return guesser(models, {row["label"]: SLACK * row["limit"] for row in limits})(text)
