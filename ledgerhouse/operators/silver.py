@@ -107,22 +107,23 @@ def clean_transactions(landing: DataFrame, vocab: DataFrame) -> DataFrame:
     )
 
 
-def keep_one_per_key(cleaned: DataFrame) -> DataFrame:
-    """One row per transaction key: greatest load_timestamp, then greatest raw id as text."""
-    w = Window.partitionBy("transaction_id").orderBy(
+def keep_one_per_key(cleaned: DataFrame, *within: str) -> DataFrame:
+    """One row per transaction key (and columns `within`): greatest load_timestamp, then greatest raw id as text."""
+    w = Window.partitionBy("transaction_id", *within).orderBy(
         F.col("load_timestamp").desc(), F.col("raw_transaction_id").desc()
     )
     return cleaned.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def silver_transactions(landing: DataFrame, vocab: DataFrame, stamp=None) -> DataFrame:
+def silver_transactions(landing: DataFrame, vocab: DataFrame, stamp=None, each_batch: bool = False) -> DataFrame:
     """Clean, parse, cast and re-key landing rows into silver, one row per transaction key.
 
     stamp: the load_timestamp written on every row (the greatest landing stamp for a
     full build); None keeps each row's own landing stamp (incremental slices, where
     that is the batch the row came from).
+    each_batch: keep one row per key of every batch in the slice, not only of the last.
     """
-    silver = keep_one_per_key(clean_transactions(landing, vocab))
+    silver = keep_one_per_key(clean_transactions(landing, vocab), *(["load_timestamp"] if each_batch else []))
     if stamp is not None:
         silver = silver.withColumn("load_timestamp", F.lit(stamp).cast("timestamp"))
     return silver.select(*SILVER_COLUMNS)
@@ -133,15 +134,27 @@ def transaction_fact(silver: DataFrame) -> DataFrame:
     return silver.select(*FACT_COLUMNS)
 
 
+def latest_members(members: DataFrame) -> DataFrame:
+    """One row per id with its latest stamp; where two sets of attributes share an id, the latest set as a whole."""
+    attributes = [c for c in members.columns if c not in ("id", "load_timestamp")]
+    return (
+        members.groupBy("id")
+        .agg(F.max_by(F.struct(*attributes), "load_timestamp").alias("latest"), F.max("load_timestamp").alias("load_timestamp"))
+        .select("id", "latest.*", "load_timestamp")
+    )
+
+
 def customer_dim(silver: DataFrame) -> DataFrame:
-    """Distinct customers; attributes are the key inputs, so all rows of a key agree."""
-    return silver.groupBy(F.col("customer_id").alias("id")).agg(
-        F.any_value("customer_first_name", True).alias("first_name"),
-        F.any_value("customer_last_name", True).alias("last_name"),
-        F.any_value("customer_email", True).alias("email"),
-        F.any_value("customer_phone", True).alias("phone"),
-        F.max("load_timestamp").alias("load_timestamp"),
-    ).select(*CUSTOMER_DIM_COLUMNS)
+    """Distinct customers."""
+    members = silver.select(
+        F.col("customer_id").alias("id"),
+        F.col("customer_first_name").alias("first_name"),
+        F.col("customer_last_name").alias("last_name"),
+        F.col("customer_email").alias("email"),
+        F.col("customer_phone").alias("phone"),
+        "load_timestamp",
+    )
+    return latest_members(members).select(*CUSTOMER_DIM_COLUMNS)
 
 
 def product_dim(silver: DataFrame) -> DataFrame:
@@ -154,8 +167,10 @@ def product_dim(silver: DataFrame) -> DataFrame:
 
 def location_dim(silver: DataFrame) -> DataFrame:
     """Distinct (city, country) locations."""
-    return silver.groupBy(F.col("customer_location_id").alias("id")).agg(
-        F.any_value("customer_city", True).alias("city"),
-        F.any_value("customer_country", True).alias("country"),
-        F.max("load_timestamp").alias("load_timestamp"),
-    ).select(*LOCATION_DIM_COLUMNS)
+    members = silver.select(
+        F.col("customer_location_id").alias("id"),
+        F.col("customer_city").alias("city"),
+        F.col("customer_country").alias("country"),
+        "load_timestamp",
+    )
+    return latest_members(members).select(*LOCATION_DIM_COLUMNS)

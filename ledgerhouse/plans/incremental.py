@@ -1,23 +1,23 @@
 """Incremental maintenance of the warehouse, batch after batch, and its reports.
 
 State lives in a TableStore. The landing keeps an append-only change log: chunk 0 is
-the landing table of the first build, chunk i holds, per transaction id, the version
-that refresh cycle i upserted (stamped with its batch). A refresh cycle applies one
-or more consecutive batches:
+the landing table of the first build, every later chunk holds, per batch and transaction
+id, the version that a refresh upserted (stamped with its batch). A refresh takes the
+delivered batches that are later than everything the log and its rejects hold:
 
-1. ingest: the cycle's accepted versions are appended to the log, rejected lines are
+1. ingest: the accepted versions are appended to the log, rejected lines are
    quarantined, and a new landing snapshot is written;
 2. every incremental relation (silver, fact, the three dimensions, the missing-quantity
    quarantine) reads the log rows stamped after its *own* mark, cleans them as silver
    does, merges them on its key and writes a new version;
 3. the 58 quality checks are run and recorded (reported, not gating).
 
-Because each log row keeps its batch stamp, a cycle covering several batches gives
-exactly the same tables as applying the batches one at a time: later batches win,
-rows are stamped with the batch they came from, and a transaction whose key changed
-leaves its old row behind just as a per-batch run would. Progress is derived from
-the tables' own marks and committed versions, so a stopped job simply runs again: a
-committed cycle is never applied twice and a half-written version is rewritten.
+Because each log row keeps its batch stamp, a refresh over several batches gives the
+same tables as applying the batches one at a time: later batches win, rows are stamped
+with the batch they came from, a transaction whose key changed leaves its old row behind,
+and dimensions keep the members of every batch. Progress is derived from the tables' own
+marks, so a stopped job simply runs again: no batch is applied twice and a half-written
+version is rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +45,6 @@ QUALITY = "quality_report"
 
 INCREMENTAL = [SILVER, FACT, CUSTOMERS, PRODUCTS, LOCATIONS, QUARANTINE]
 
-# Refresh cycles used when replaying the delivered history: the batches are split into
-# this many contiguous runs. Results do not depend on it (see the module docstring).
-REPLAY_CYCLES = 2
-
 
 def _log_frame(changes: DataFrame, from_batch: int) -> DataFrame:
     return changes.select(
@@ -83,16 +79,30 @@ class IncrementalWarehouse:
         if not self.store.exists(CALENDAR):
             self.store.write(CALENDAR, self.wh.date_dim, version=0)
 
-    def ingest(self, cycle: int, lines: DataFrame) -> None:
-        """Append the cycle's accepted versions to the log and write the landing snapshot."""
-        if cycle not in self.store.committed_versions(LOG):
-            self.store.write(REJECTS, ld.rejected_lines(lines), version=cycle)
-            self.store.write(LOG, _log_frame(ld.change_log(lines), 1), version=cycle)
-        if cycle not in self.store.committed_versions(LANDING):
-            previous = self.store.read(LANDING, at_most=cycle - 1)
-            chunk = self.spark.read.parquet(self.store.path(LOG, cycle))
-            landing = ld.latest_per_id(ld.landing_versions(previous, chunk.drop("_from_batch")))
-            self.store.write(LANDING, landing, version=cycle)
+    def loaded_until(self):
+        """The latest batch in the log or, where it was refused as a whole, in the rejects; None before the first."""
+        versions = [v for v in self.store.committed_versions(LOG) if v > 0]
+        if not versions:
+            return None
+        log = self.spark.read.parquet(*[self.store.path(LOG, v) for v in versions])
+        rejects = self.spark.read.parquet(*[self.store.path(REJECTS, v) for v in versions])
+        marks = [ld.mark_value(log), ld.mark_value(rejects, "batch_ts")]
+        return max((m for m in marks if m is not None), default=None)
+
+    def ingest(self, lines: DataFrame) -> None:
+        """Append the accepted versions of new batches to the log; what it refuses goes to the rejects."""
+        version = self.store.latest_version(LOG) + 1
+        self.store.write(REJECTS, ld.rejected_lines(lines), version=version)
+        self.store.write(LOG, _log_frame(ld.change_log(lines), 1), version=version)
+
+    def refresh_landing(self) -> None:
+        """Bring the landing snapshot up to the last chunk of the log."""
+        done = self.store.latest_version(LANDING)
+        chunks = [self.store.path(LOG, v) for v in self.store.committed_versions(LOG) if v > done]
+        if chunks:
+            changes = self.spark.read.parquet(*chunks).drop("_from_batch")
+            landing = ld.latest_per_id(ld.landing_versions(self.store.read(LANDING), changes))
+            self.store.write(LANDING, landing, version=self.store.latest_version(LOG))
 
     # -- relations --------------------------------------------------------------------
     def _mark(self, name: str):
@@ -115,13 +125,14 @@ class IncrementalWarehouse:
             later = ld.newer_than(later, first_mark)
         return [(first, first_mark), (later, None)]
 
-    def _silver_slices(self, log: DataFrame, mark) -> list[DataFrame]:
+    def _silver_slices(self, log: DataFrame, mark, each_batch: bool) -> list[DataFrame]:
         return [
-            sv.silver_transactions(rows.select(*LANDING_COLUMNS), self.wh.vocab, stamp=stamp)
+            sv.silver_transactions(rows.select(*LANDING_COLUMNS), self.wh.vocab, stamp, each_batch and stamp is None)
             for rows, stamp in self._slices(log, mark)
         ]
 
-    def refresh(self, cycle: int) -> None:
+    def refresh(self) -> None:
+        self.refresh_landing()
         log = self.log()
         log_mark = ld.mark_value(log)
         for name in self.relations:
@@ -129,10 +140,10 @@ class IncrementalWarehouse:
             if mark is not None and log_mark is not None and mark >= log_mark:
                 continue
             if name == QUARANTINE:
-                self._refresh_quarantine(cycle, log, mark)
+                self._refresh_quarantine(log, mark)
                 continue
             merged = self.store.read(name) if self.store.exists(name) else None
-            for new in self._silver_slices(log, mark):
+            for new in self._silver_slices(log, mark, each_batch=name in (CUSTOMERS, PRODUCTS, LOCATIONS)):
                 if name == SILVER:
                     merged = new if merged is None else ld.merge_upsert(merged, new, "transaction_id")
                 elif name == FACT:
@@ -153,14 +164,9 @@ class IncrementalWarehouse:
         """Members are added or restamped, never removed."""
         if current is None:
             return new
-        cols = new.columns
-        both = current.select(*cols).unionByName(new)
-        attrs = [c for c in cols if c not in ("id", "load_timestamp")]
-        return both.groupBy("id").agg(
-            *[F.any_value(c, True).alias(c) for c in attrs], F.max("load_timestamp").alias("load_timestamp")
-        ).select(*cols)
-
-    def _refresh_quarantine(self, cycle: int, log: DataFrame, mark) -> None:
+        return sv.latest_members(current.select(*new.columns).unionByName(new)).select(*new.columns)
+
+    def _refresh_quarantine(self, log: DataFrame, mark) -> None:
         """Landing versions with a NULL quantity replace the id's quarantined row."""
         rows = ld.newer_than(log, mark)
         missing = ld.latest_per_id(rows.where(F.col("quantity").isNull()))
@@ -188,46 +194,32 @@ class IncrementalWarehouse:
             "marts.agg_sales_country": star.sales_by_country(fact, locations),
         }
 
-    def record_quality(self, cycle: int) -> None:
-        if self.checks is None:
-            return
-        report = qa.quality_report(qa.run_checks(self.tables(), self.checks))
-        self.store.write(QUALITY, report, version=cycle)
+    def record_quality(self) -> None:
+        """The report on the tables as they stand, once for each chunk of the log."""
+        version = self.store.latest_version(LOG)
+        if self.checks is not None and version not in self.store.committed_versions(QUALITY):
+            report = qa.quality_report(qa.run_checks(self.tables(), self.checks))
+            self.store.write(QUALITY, report, version=version)
 
     # -- driving ----------------------------------------------------------------------
-    def cycles(self, lines: DataFrame, count: int) -> list[tuple]:
-        """Split the delivered batches, oldest first, into `count` contiguous runs.
-
-        Returns (first_stamp, last_stamp) per run; only batch stamps reach the driver.
-        """
-        stamps = [r[0] for r in lines.select("batch_ts").distinct().orderBy("batch_ts").collect()]
-        count = max(1, min(count, len(stamps)))
-        size = -(-len(stamps) // count) if stamps else 0
-        return [(stamps[i], stamps[min(i + size, len(stamps)) - 1]) for i in range(0, len(stamps), size or 1)]
-
-    def cycle_lines(self, lines: DataFrame, run: tuple) -> DataFrame:
-        dtype = lines.schema["batch_ts"].dataType
-        return lines.where(
-            F.col("batch_ts").between(ld.stamp_literal(run[0], dtype), ld.stamp_literal(run[1], dtype))
-        )
+    def pending(self, lines: DataFrame) -> list:
+        """Stamps of the delivered batches not loaded yet, oldest first; only stamps reach the driver."""
+        new = ld.newer_than(lines, self.loaded_until(), "batch_ts")
+        return [r[0] for r in new.select("batch_ts").distinct().orderBy("batch_ts").collect()]
 
-    def run(self, lines: DataFrame, cycles: int = REPLAY_CYCLES, stop_after: int | None = None) -> None:
-        """First build if needed, then every refresh cycle in order; resumable at any point.
-
-        cycles=None gives one refresh per batch.
-        """
+    def run(self, lines: DataFrame, batches_at_once: int | None = None) -> None:
+        """First build if needed, then a refresh with the pending batches: all together or so many at a time."""
         self.start(self.wh.landing_rows)
-        self.refresh(0)
-        if 0 not in self.store.committed_versions(QUALITY):
-            self.record_quality(0)
-        runs = self.cycles(lines, cycles if cycles else 10**9)
-        for i, run in enumerate(runs, start=1):
-            if stop_after is not None and i > stop_after:
-                return
-            self.ingest(i, self.cycle_lines(lines, run))
-            self.refresh(i)
-            if i not in self.store.committed_versions(QUALITY):
-                self.record_quality(i)
+        self.refresh()
+        self.record_quality()
+        stamps = self.pending(lines)
+        dtype = lines.schema["batch_ts"].dataType
+        size = batches_at_once or len(stamps)
+        for at in range(0, len(stamps), size or 1):
+            first, last = (ld.stamp_literal(t, dtype) for t in (stamps[at], stamps[min(at + size, len(stamps)) - 1]))
+            self.ingest(lines.where(F.col("batch_ts").between(first, last)))
+            self.refresh()
+            self.record_quality()
 
 
 def _incremental(spark: SparkSession, data_dir: str, relations, checks=False) -> IncrementalWarehouse:
@@ -248,6 +240,16 @@ def refresh_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return _incremental(spark, data_dir, [CUSTOMERS]).store.read(CUSTOMERS)
 
 
+def refresh_product_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension maintained over every delivered batch; members never leave."""
+    return _incremental(spark, data_dir, [PRODUCTS]).store.read(PRODUCTS)
+
+
+def refresh_location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location dimension maintained over every delivered batch; members never leave."""
+    return _incremental(spark, data_dir, [LOCATIONS]).store.read(LOCATIONS)
+
+
 def missing_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing-quantity quarantine refreshed on landing_rows and after each batch."""
     return _incremental(spark, data_dir, [QUARANTINE]).store.read(QUARANTINE).select(*LANDING_COLUMNS)
@@ -263,24 +265,24 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """An interrupted refresh resumed from the tables' own marks; returns the final fact.
 
-    The run stops after the first refresh cycle, then dies half-way through writing silver
-    (a version folder without its commit marker). Running again redoes that version
-    and applies every remaining batch exactly once.
+    The first run knows only the older half of the batches. The second dies after it loaded
+    the rest, half-way through writing silver (a version folder without its commit marker).
+    The third redoes that version and applies what is missing in each relation.
     """
     wh = Warehouse(spark, data_dir)
     store = TableStore(spark, new_work_dir(spark, "warehouse"))
+    lines = wh.txn_files
     iw = IncrementalWarehouse(wh, store, INCREMENTAL)
-    iw.run(wh.txn_files, stop_after=1)
-    runs = iw.cycles(wh.txn_files, REPLAY_CYCLES)
-    if len(runs) > 1:
-        iw.ingest(2, iw.cycle_lines(wh.txn_files, runs[1]))
-        partial = store.read(SILVER).limit(10)
+    stamps = iw.pending(lines)
+    if stamps:
+        middle = ld.stamp_literal(stamps[len(stamps) // 2], lines.schema["batch_ts"].dataType)
+        iw.run(lines.where(F.col("batch_ts") < middle))
+        iw.ingest(lines.where(F.col("batch_ts") >= middle))
         (
-            partial.write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            store.read(SILVER).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .parquet(store.path(SILVER, store.latest_version(SILVER) + 1))
         )
-    IncrementalWarehouse(wh, store, INCREMENTAL).run(wh.txn_files)
+    IncrementalWarehouse(wh, store, INCREMENTAL).run(lines)
     return store.read(FACT)
 
 

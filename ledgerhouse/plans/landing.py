@@ -13,6 +13,7 @@ from ledgerhouse.operators import landing as ld
 from ledgerhouse.operators import silver as sv
 from ledgerhouse.plans.context import Warehouse
 from ledgerhouse.schemas import CLEANED_TEXT, LANDING_COLUMNS, RAW_FIELDS
+from ledgerhouse.sources.store import TableStore, new_work_dir
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,13 +168,22 @@ def late_arrivals_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     first_day, last_day = wh.calendar_bounds
     d = parse_date(F.col("transaction_date"))
     dated = wh.changes.select(F.col("load_timestamp").alias("batch_ts"), d.alias("d"))
-    return dated.groupBy("batch_ts").agg(
+    counts = dated.groupBy("batch_ts").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("d") < F.trunc(F.col("batch_ts").cast("date"), "month")).alias("earlier_month"),
         F.count_if((F.col("d") < first_day) | (F.col("d") > last_day)).alias("out_of_calendar"),
         F.count_if(F.col("d").isNull()).alias("undated"),
         F.countDistinct(F.when(F.col("d").isNotNull(), F.date_trunc("month", F.col("d")))).alias("months_touched"),
     )
+    return wh.txn_files.select("batch_ts").distinct().join(counts, "batch_ts", "left").fillna(0)
+
+
+def landing_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that ingestion refused, per batch and reason, counted from the quarantine it writes."""
+    store = TableStore(spark, new_work_dir(spark, "rejects"))
+    store.write("landing_rejects", ld.rejected_lines(Warehouse(spark, data_dir).txn_files))
+    reasons = store.read("landing_rejects").select("batch_ts", F.explode(F.split("reasons", ";")).alias("reason"))
+    return reasons.groupBy("batch_ts", "reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
 # SQL (DuckDB) stating what the reports above return, used to test them.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.operators import landing as ld
 from ledgerhouse.plans.context import Warehouse
-from ledgerhouse.plans.incremental import FACT, QUARANTINE, SILVER, IncrementalWarehouse
+from ledgerhouse.plans.incremental import FACT, LANDING, LOCATIONS, QUARANTINE, SILVER, IncrementalWarehouse
 from ledgerhouse.schemas import LANDING_SCHEMA, RAW_FIELDS
 from ledgerhouse.sources.store import TableStore
 
@@ -54,7 +54,7 @@ def _folder(spark, name):
 def _warehouse(spark, landing, tmp_data):
     landing.write.mode("overwrite").parquet(f"{tmp_data}/landing_rows.parquet")
     spark.createDataFrame(
-        [("calendar_days", "2020-01-01", "2050-12-31"), ("number_words", "0", "200000")],
+        [("calendar_days", "2020-01-01", "2050-12-31"), ("number_words", "0", "1000")],
         "range_name string, range_start string, range_end string",
     ).write.mode("overwrite").parquet(f"{tmp_data}/build_ranges.parquet")
     return Warehouse(spark, tmp_data)
@@ -78,11 +78,11 @@ def test_apply_batches_matches_sequential_replay(spark):
 def test_refresh_is_the_same_for_any_grouping_of_batches(spark):
     lines = _lines(spark)
     results = []
-    for cycles in (None, 2, 1):
+    for at_once in (1, 2, None):
         wh = _warehouse(spark, _empty_landing(spark), _folder(spark, "data"))
         store = TableStore(spark, _folder(spark, "store"))
         iw = IncrementalWarehouse(wh, store, [SILVER, FACT, QUARANTINE])
-        iw.run(lines, cycles=cycles)
+        iw.run(lines, at_once)
         fact = sorted(tuple(r) for r in store.read(FACT).collect())
         quarantine = sorted(r["transaction_id"] for r in store.read(QUARANTINE).collect())
         results.append((fact, quarantine))
@@ -97,10 +97,27 @@ def test_restart_redoes_half_written_version(spark):
     wh = _warehouse(spark, _empty_landing(spark), _folder(spark, "data"))
     store = TableStore(spark, _folder(spark, "store"))
     iw = IncrementalWarehouse(wh, store, [SILVER, FACT])
-    iw.run(lines, cycles=None, stop_after=2)
+    iw.run(lines.where(F.col("batch_ts") < F.lit("2021-01-03").cast("timestamp_ntz")), 1)
     half = store.path(SILVER, store.latest_version(SILVER) + 1)
     store.read(SILVER).limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half)
-    IncrementalWarehouse(wh, store, [SILVER, FACT]).run(lines, cycles=None)
+    IncrementalWarehouse(wh, store, [SILVER, FACT]).run(lines, 1)
     again = TableStore(spark, _folder(spark, "store"))
-    IncrementalWarehouse(_warehouse(spark, _empty_landing(spark), _folder(spark, "data")), again, [SILVER, FACT]).run(lines, cycles=None)
+    IncrementalWarehouse(_warehouse(spark, _empty_landing(spark), _folder(spark, "data")), again, [SILVER, FACT]).run(lines, 1)
     assert sorted(map(tuple, store.read(FACT).collect())) == sorted(map(tuple, again.read(FACT).collect()))
+
+
+def test_new_batches_load_and_a_moved_buyer_keeps_both_places(spark):
+    lines = _lines(spark)
+    moved = lines.where("transaction_id = 'A'").limit(1).select(
+        *[F.lit("Paris").alias(c) if c == "customer_city" else F.col(c) for c in lines.columns if c != "batch_ts"],
+        F.lit("2021-01-04 01:30:00").cast("timestamp_ntz").alias("batch_ts"),
+    )
+    refused = moved.withColumn("transaction_id", F.lit("")).withColumn("batch_ts", F.lit("2021-01-06 01:30:00").cast("timestamp_ntz"))
+    lines = lines.unionByName(moved).unionByName(refused)
+    store = TableStore(spark, _folder(spark, "store"))
+    wh = _warehouse(spark, _empty_landing(spark), _folder(spark, "data"))
+    for until in ("2021-01-03", "2022-01-01"):
+        IncrementalWarehouse(wh, store, [LOCATIONS]).run(lines.where(F.col("batch_ts") < F.lit(until).cast("timestamp_ntz")))
+    assert {r.city for r in store.read(LOCATIONS).collect()} == {"Lyon", "Paris"}
+    assert {r.transaction_id: r.load_timestamp for r in store.read(LANDING).collect()} == {"A": T[4], "B": T[2], "C": T[2]}
+    assert IncrementalWarehouse(wh, store, [LOCATIONS]).pending(lines) == []
