@@ -106,18 +106,18 @@ def test_restart_redoes_half_written_version(spark):
     assert sorted(map(tuple, store.read(FACT).collect())) == sorted(map(tuple, again.read(FACT).collect()))
 
 
-def test_new_batches_load_and_a_moved_buyer_keeps_both_places(spark):
+def test_new_batches_load_and_a_moved_buyer_keeps_all_places(spark):
     lines = _lines(spark)
-    moved = lines.where("transaction_id = 'A'").limit(1).select(
-        *[F.lit("Paris").alias(c) if c == "customer_city" else F.col(c) for c in lines.columns if c != "batch_ts"],
-        F.lit("2021-01-04 01:30:00").cast("timestamp_ntz").alias("batch_ts"),
+    paris = lines.where("transaction_id = 'A' AND file_name = 'f1.csv'").withColumns(
+        {"customer_city": F.lit("Paris"), "batch_ts": F.lit("2021-01-04 01:30:00").cast("timestamp_ntz")}
     )
-    refused = moved.withColumn("transaction_id", F.lit("")).withColumn("batch_ts", F.lit("2021-01-06 01:30:00").cast("timestamp_ntz"))
-    lines = lines.unionByName(moved).unionByName(refused)
+    nice = paris.withColumns({"customer_city": F.lit("Nice"), "batch_ts": F.lit("2021-01-04 02:30:00").cast("timestamp_ntz")})
+    refused = paris.withColumn("transaction_id", F.lit("")).withColumn("batch_ts", F.lit("2021-01-06 01:30:00").cast("timestamp_ntz"))
+    lines = lines.unionByName(paris).unionByName(nice).unionByName(refused)
     store = TableStore(spark, _folder(spark, "store"))
     wh = _warehouse(spark, _empty_landing(spark), _folder(spark, "data"))
     for until in ("2021-01-03", "2022-01-01"):
         IncrementalWarehouse(wh, store, [LOCATIONS]).run(lines.where(F.col("batch_ts") < F.lit(until).cast("timestamp_ntz")))
-    assert {r.city for r in store.read(LOCATIONS).collect()} == {"Lyon", "Paris"}
+    assert {r.city for r in store.read(LOCATIONS).collect()} == {"Lyon", "Paris", "Nice"}
     assert {r.transaction_id: r.load_timestamp for r in store.read(LANDING).collect()} == {"A": T[4], "B": T[2], "C": T[2]}
     assert IncrementalWarehouse(wh, store, [LOCATIONS]).pending(lines) == []
