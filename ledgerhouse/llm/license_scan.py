@@ -1,22 +1,31 @@
 """Licence texts and notices in documents, found by the digest of their canonical form.
 
 The canonical form has lower-case words with single spaces, one spelling of each word that
-licences spell in several ways, and no copyright lines, so that copies of a licence that
-differ in owner, year, case, punctuation or line breaks share a digest. The whole text,
-each paragraph and each line of a document are looked up, each as an entire text: a licence
-that fills a file is found as well as a notice inside one.
+licences spell in several ways, no copyright lines and no names of owners in the terms, so
+that copies of a licence that differ in owner, year, case, punctuation or line breaks share
+a digest. The whole text, each paragraph and each line of a document are looked up, each as
+an entire text: a licence that fills a file is found as well as a notice inside one.
+
+The complete texts of common licences, their standard headers and the paragraphs that tell
+them apart lie in TEXTS, one JSON object with `license` and `text` per line; KNOWN adds short
+notices.
 
 Defined results: null and empty texts hold no licence; a part that is a paragraph and a
 line at once counts once; rows that repeat a doc_id are one document, which adds up their places;
 a document without an id is reported with null.
 """
 
+import json
+import pkgutil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.work import document_key, small_side
 
-#: Notices and texts that name their licence on their own.
+TEXTS = "license_texts.jsonl"
+
+#: Notices that name their licence on their own.
 KNOWN = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Released under the Apache License, Version 2.0."),
@@ -48,9 +57,27 @@ SPELLINGS = [
     (r"\blicenc(e[sd]?|ing)\b", "licens$1"),
     (r"\bsub-licens", "sublicens"),
     (r"\bcreative commons attribution\b", "cc by"),
-    (r"\bv(?:ersion|er\.|\.)? ?(?=[0-9])", "version "),
+    (r"\bv(?:ersion|er\.|\.)?[ \n]{0,9}(?=[0-9])", "version "),
+    (
+        r"\b(neither\W{1,9}the\W{1,9}names?\W{1,9}of|provided\W{1,9}by|in\W{1,9}no\W{1,9}event\W{1,9}(?:shall|will))\b"
+        r"[^\n]{0,150}?(?:\n[^\n]{0,150}?)?\b(nor\W{1,9}the\W{1,9}names?|as\W{1,9}is|be\W{1,9}liable)\b",
+        "$1 owner $2",
+    ),
 ]
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}©\n]*(?:copyright\b|\(c\)|©|all rights reserved).*$"
+#: Words after "copyright" or "(c)" that go on with a sentence or a list of terms instead of naming an owner.
+TERMS = (
+    "holders?|owners?|notices?|licen[cs]es?|laws?|statements?|interests?|permissions?|disclaimers?|treaty|treaties|and|or|in|on|of|"
+    "to|is|are|as|for|if|it|that|this|the software|the program|the library|the licen[cs]es|you|your|any|may|must|with|within|under|rights?|doctrines?|"
+    "accompany|give|prominently|cause|convey|offer|use|verify|include|make|no|affirmer|protection|status|ownership|material|terms|"
+    "also|lines?|patents?|resulting|representations"
+)
+COPYRIGHT_LINE = rf"(?m)^[^\p{{L}}\p{{N}}©\n]*(?:(?:copyright\b|\(c\))(?!\W*$|[^\p{{L}}\p{{N}}©(\n]*(?:{TERMS})\b)|©|all rights reserved).*$"
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """(license, text) of everything that is looked up by default."""
+    lines = pkgutil.get_data(__package__, TEXTS).decode().splitlines()
+    return KNOWN + [(entry["license"], entry["text"]) for entry in map(json.loads, lines)]
 
 
 def canonical_lines(text: Column) -> Column:
@@ -72,7 +99,7 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     n_places counts the parts that are entirely the licence; whole_text tells whether the document is nothing else.
     """
     listed = known.select("license", joined(canonical_lines(F.col("text"))).alias("part")).where("part <> ''").distinct()
-    longest = listed.agg(F.coalesce(F.max(F.length("part")), F.lit(0))).first()[0]
+    lengths = [row[0] for row in listed.select(F.length("part")).distinct().collect()]
     listed = small_side(listed.select("license", F.sha2("part", 256).alias("digest")))
 
     lines = docs.select("doc_id", document_key().alias("key"), canonical_lines(F.col("text")).alias("lines"))
@@ -82,8 +109,8 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
         F.transform(found, lambda part: F.struct(part.alias("part"), F.lit(False).alias("whole")))
         for found in (F.transform(paragraphs, joined), single)
     ))
-    # Nothing longer than the longest known text can equal one.
-    fitting = F.filter(parts, lambda p: F.length(p["part"]).between(1, longest))
+    # Only a part that is as long as a known text can equal it.
+    fitting = F.filter(parts, lambda p: F.length(p["part"]).isin(lengths))
     units = lines.select("doc_id", "key", F.explode(fitting).alias("p")).select("doc_id", "key", F.sha2("p.part", 256).alias("digest"), "p.whole")
     found = units.join(listed, "digest").groupBy("key", "license").agg(
         F.first("doc_id").alias("doc_id"), F.count_if(~F.col("whole")).alias("n_places"), F.max("whole").alias("whole_text")

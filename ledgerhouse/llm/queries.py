@@ -83,7 +83,7 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences in every document that holds any."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return license_scan.find_licenses(docs, spark.createDataFrame(license_scan.KNOWN, "license string, text string"))
+    return license_scan.find_licenses(docs, spark.createDataFrame(license_scan.known_texts(), "license string, text string"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

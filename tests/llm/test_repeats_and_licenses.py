@@ -1,6 +1,8 @@
 """Removal of repeated passages against brute force, and licences in small documents. All texts are made up for the test."""
 
 import random
+import re
+import textwrap
 
 from ledgerhouse.llm import license_scan, passage_dedup
 
@@ -62,3 +64,17 @@ def test_licenses_are_found_as_text_paragraph_and_line(spark):
     )
     assert {tuple(r) for r in found.collect()} == {(1, "A", 1, True), (2, "B", 2, False), (None, "B", 1, True)}
     assert license_scan.find_licenses(spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame(known, "license string, text string")).count() == 0
+
+
+def test_common_licenses_are_found_as_files_and_headers(spark):
+    known = license_scan.known_texts()
+    complete = [(name, text) for name, text in known if len(text) > 500]
+    assert {"Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= {name for name, _ in complete}
+    docs = [(k, f"Copyright (c) 2020 Somebody\n\n{text}") for k, (_, text) in enumerate(complete)]
+    # The same texts with other line breaks.
+    docs += [(1000 + k, "\n\n".join(textwrap.fill(" ".join(p.split()), 72) for p in re.split(r"\n\s*\n", text))) for k, (_, text) in enumerate(complete)]
+    header = 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.\nYou may obtain a copy of the License at'
+    docs.append((-1, "# " + header.replace("\n", "\n# ") + "\n#\n#     http://www.apache.org/licenses/LICENSE-2.0\n\nimport os\n"))
+    found = license_scan.find_licenses(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(known, "license string, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found if r.whole_text} == {(k + more, name) for k, (name, _) in enumerate(complete) for more in (0, 1000)}
+    assert [(r.license, r.whole_text) for r in found if r.doc_id == -1] == [("Apache-2.0", False)]
