@@ -1,15 +1,12 @@
 """Interleaving of sources by target weights.
 
 The characters of each source are cut into blocks of equal size. Every slot of the mixed
-order takes one block. As in Pfair scheduling, block k of a source with weight w may be
-released at slot floor(k / w) and is due by slot ceil((k + 1) / w); the released block with
-the earliest deadline goes first. At any point of the order, every source is less than one
-block away from its target share.
-
-Weights are whole parts of a cycle of CYCLE slots, after which all sources are exactly on
-target and the schedule repeats. So only one cycle is worked out, and the slot of any block
-follows from its number. When a source is used up, the others go on in a new phase with
-their weights scaled up. No document is dropped or repeated.
+order takes one block. The target is a steady flow in which each source that still has
+blocks gets its exact weight's share of every slot; when one is used up, the others share
+its part. A block may be placed from the slot on in which the flow starts it, and is due by
+the slot in which the flow ends it; among the blocks that may be placed, the earliest due
+goes first. So at any point of the order, however long, every source is less than one block
+away from its target. No document is dropped or repeated.
 
 Within a source the order is random but fixed by the seed. Block numbers come from
 character counts per bucket of documents, summed up over the buckets, so a source may hold
@@ -20,74 +17,66 @@ repeated rows are all kept; sources beyond the MOST_SOURCES largest share one we
 """
 
 import heapq
-from fractions import Fraction
-from math import ceil, floor
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm.work import document_key, stored
 
-CYCLE = 1000
 MOST_SOURCES = 200
 BLOCK_CHARS = 100_000
 BUCKET_ROWS = 10_000
+#: Blocks of a source in one row of the plan.
+SPAN = 10_000
 #: Weights follow the size of a source to this power, which lifts small sources.
 TEMPER = 0.7
 OTHERS = "(other sources)"
 RESULT = ["mix_source", "mix_block", "mix_slot", "mix_phase", "mix_offset"]
 
 
-def cycle_parts(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """The weights as whole slots of a cycle, at least one each, by largest remainder."""
-    total = sum(weights.values())
-    spare = cycle - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    parts = {s: 1 + floor(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (floor(exact[s]) - exact[s], s))[: cycle - sum(parts.values())]:
-        parts[s] += 1
-    return parts
-
-
-def cycle_slots(parts: dict[str, int]) -> dict[str, list[int]]:
-    """The slots that each source gets in one cycle, by earliest deadline among the released blocks."""
-    cycle = sum(parts.values())
-    slots, waiting, ready = {s: [] for s in parts}, [(0, s, 0) for s in parts], []
-    heapq.heapify(waiting)
-    for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
-            _, s, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (ceil(Fraction((k + 1) * cycle, parts[s])), s, k))
-        _, s, k = heapq.heappop(ready)
-        slots[s].append(slot)
-        if k + 1 < parts[s]:
-            heapq.heappush(waiting, (floor(Fraction((k + 1) * cycle, parts[s])), s, k + 1))
-    return slots
-
-
-def phases(blocks: dict[str, int], weights: dict[str, float], cycle: int = CYCLE) -> list[tuple]:
-    """The whole schedule, one row for each phase and source that still has blocks in it.
-
-    (phase, source, first and end of its block numbers, first slot of the phase, slots of
-    the source in a cycle, slots in a cycle). A phase ends with the slot in which one of
-    its sources is used up.
-    """
-    out, done, start, phase = [], dict.fromkeys(blocks, 0), 0, 0
-    while left := sorted(s for s in blocks if done[s] < blocks[s]):
-        parts = cycle_parts({s: weights[s] for s in left}, cycle)
-        slots = cycle_slots(parts)
-        ends = []
-        for s in left:
-            cycles, rest = divmod(blocks[s] - done[s] - 1, parts[s])
-            ends.append(cycles * cycle + slots[s][rest] + 1)
-        cycles, rest = divmod(min(ends), cycle)
-        for s in left:
-            until = done[s] + cycles * parts[s] + sum(slot < rest for slot in slots[s])
-            out.append((phase, s, done[s], until, start, slots[s], cycle))
-            done[s] = until
-        start += min(ends)
-        phase += 1
-    return out
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, np.ndarray]:
+    """The slot of every block of each source; a source of weight 0 comes after the others."""
+    names = sorted(s for s in blocks if blocks[s])
+    if not names:
+        return {}
+    size, weight = np.array([blocks[s] for s in names]), np.array([weights[s] for s in names], float)
+    weight = np.where(weight > 0, weight, weight[weight > 0].min(initial=1.0) * 1e-9)
+    # By time t of the flow, a source has given min(weight * t, size) blocks.
+    order = np.argsort(size / weight, kind="stable")
+    ends = (size / weight)[order]
+    flowing = np.cumsum(weight[order][::-1])[::-1]
+    given = np.cumsum(size[order]) - size[order] + ends * flowing
+    times, given = np.append(0, ends), np.append(0, given)
+
+    bounds = [np.interp(np.arange(n + 1) / w, times, given) for n, w in zip(size, weight)]
+    # Rounding errors of the flow must not move a bound that is a whole slot.
+    release = [np.floor(b[:-1] + 1e-6).astype(np.int64) for b in bounds]
+    due = [np.ceil(b[1:] - 1e-6).astype(np.int64) for b in bounds]
+    slots = [np.zeros(n, np.int64) for n in size]
+    waiting, ready = [(0, i, 0) for i in range(len(names))], []
+    for slot in range(int(size.sum())):
+        while waiting and (waiting[0][0] <= slot or not ready):
+            _, i, k = heapq.heappop(waiting)
+            heapq.heappush(ready, (int(due[i][k]), i, k))
+        _, i, k = heapq.heappop(ready)
+        slots[i][k] = slot
+        if k + 1 < size[i]:
+            heapq.heappush(waiting, (int(release[i][k + 1]), i, k + 1))
+    return dict(zip(names, slots))
+
+
+def plan_table(slots: dict[str, np.ndarray]) -> pa.Table:
+    """The schedule as rows of SPAN blocks of a source: their slots, and how many sources were used up before each."""
+    last = np.sort([own[-1] for own in slots.values()])
+    rows = [(s, at // SPAN, own[at : at + SPAN]) for s, own in slots.items() for at in range(0, len(own), SPAN)]
+    return pa.table({
+        "mix_source": pa.array([s for s, _, _ in rows], pa.string()),
+        "_span": pa.array([k for _, k, _ in rows], pa.int64()),
+        "_slots": pa.array([own for _, _, own in rows], pa.list_(pa.int64())),
+        "_phases": pa.array([np.searchsorted(last, own).astype(np.int32) for _, _, own in rows], pa.list_(pa.int32())),
+    })
 
 
 def interleave(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS, seed: int = 0) -> DataFrame:
@@ -116,8 +105,8 @@ def interleave(docs: DataFrame, weights: dict[str, float] | None = None, block_c
         shares = {s: n**TEMPER for s, n in sums.items()}
     else:
         shares = {s: weights.get(s, min(weights.values(), default=1.0)) for s in sums}
-    plan = phases({s: -(-n // block_chars) for s, n in sums.items()}, shares)
-    plan = docs.sparkSession.createDataFrame(plan, "mix_phase int, mix_source string, _first long, _last long, _from long, _slots array<int>, _cycle int")
+    slots = schedule({s: -(-n // block_chars) for s, n in sums.items()}, shares)
+    plan = docs.sparkSession.createDataFrame(plan_table(slots), "mix_source string, _span long, _slots array<long>, _phases array<int>")
 
     before = Window.partitionBy("mix_source").orderBy("_bucket")
     starts = totals.select("mix_source", "_bucket", (F.sum("n").over(before) - F.col("n")).alias("_start"))
@@ -126,11 +115,11 @@ def interleave(docs: DataFrame, weights: dict[str, float] | None = None, block_c
     placed = placed.join(starts, ["mix_source", "_bucket"])
     at = F.col("_start") + F.col("_end") - F.col("_chars")
     placed = placed.withColumns({"mix_block": F.floor(at / block_chars), "mix_offset": at % block_chars})
-    # The plan has at most MOST_SOURCES + 1 sources, phases and slots of a cycle for each.
-    mixed = placed.join(F.broadcast(plan), "mix_source").where("mix_block >= _first AND mix_block < _last")
-    nth = F.col("mix_block") - F.col("_first")
-    slot = F.col("_from") + F.floor(nth / F.size("_slots")) * F.col("_cycle") + F.get("_slots", (nth % F.size("_slots")).cast("int"))
-    return mixed.withColumn("mix_slot", slot).select(*[c for c in docs.columns if c not in RESULT], *RESULT)
+    # The plan has twelve bytes for each block of text.
+    mixed = placed.withColumn("_span", F.floor(F.col("mix_block") / SPAN)).join(F.broadcast(plan), ["mix_source", "_span"])
+    nth = (F.col("mix_block") % SPAN).cast("int")
+    mixed = mixed.withColumns({"mix_slot": F.get("_slots", nth), "mix_phase": F.get("_phases", nth)})
+    return mixed.select(*[c for c in docs.columns if c not in RESULT], *RESULT)
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:

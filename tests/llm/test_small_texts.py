@@ -1,5 +1,6 @@
 """Small texts with known results for the secret scan, the quality measures and the mixing schedule."""
 
+import numpy as np
 import pyarrow as pa
 
 from ledgerhouse.llm import mixing, quality_rules, secret_scan
@@ -19,7 +20,15 @@ def test_quality_counts_repeated_windows_and_lines():
 
 
 def test_schedule_fills_every_slot_once():
-    slots = []
-    for _, _, first, end, start, own, cycle in mixing.phases({"a": 70, "b": 11, "c": 0}, {"a": 0.5, "b": 0.3, "c": 0.2}, 20):
-        slots += [start + (n - first) // len(own) * cycle + own[(n - first) % len(own)] for n in range(first, end)]
-    assert sorted(slots) == list(range(81))
+    slots = mixing.schedule({"a": 70, "b": 11, "c": 0}, {"a": 0.5, "b": 0.3, "c": 0.2})
+    assert sorted(np.concatenate(list(slots.values()))) == list(range(81))
+
+
+def test_sources_stay_within_a_block_of_their_weights():
+    # One source has a third of the weight; none is used up before the last slots.
+    weights = {"big": 1 / 3} | {f"s{k}": 2 / 57 for k in range(19)}
+    slots = mixing.schedule({s: round(w * 57_000) for s, w in weights.items()}, weights)
+    for s, own in slots.items():
+        target = own * weights[s]
+        given = np.arange(len(own))
+        assert (abs(given - target) < 1).all() and (abs(given + 1 - target - weights[s]) < 1 + 1e-6).all()
