@@ -13,7 +13,7 @@ character counts per bucket of documents, summed up over the buckets, so a sourc
 any share of the rows without meeting in one task.
 
 Defined results: null is a source of its own; a null or empty text counts as one character;
-repeated rows are all kept; sources beyond the MOST_SOURCES largest share one weight.
+repeated rows are all kept; where weights are given, the sources without one share the least.
 """
 
 import heapq
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from ledgerhouse.llm.work import document_key, stored
 
-MOST_SOURCES = 200
 BLOCK_CHARS = 100_000
 BUCKET_ROWS = 10_000
 #: Blocks of a source in one row of the plan.
@@ -83,8 +82,8 @@ def interleave(docs: DataFrame, weights: dict[str, float] | None = None, block_c
     """docs with RESULT: source, block, slot and phase of each, and where in its block it starts.
 
     Sorted by mix_slot and mix_offset the documents are in mixed order. Without weights,
-    each source gets its size to the power TEMPER. Sources without a weight share the least
-    one. Columns of docs that are named like a result are replaced.
+    each source gets its size to the power TEMPER. Where weights are given, the sources
+    without one share the least. Columns of docs that are named like a result are replaced.
     """
     source = F.coalesce(F.col("source").cast("string"), F.lit("(no source)"))
     chars = F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1)).cast("long")
@@ -93,12 +92,10 @@ def interleave(docs: DataFrame, weights: dict[str, float] | None = None, block_c
     sized = docs.withColumns({"mix_source": source, "_chars": chars, "_random": random, "_bucket": F.pmod(random, F.lit(buckets))})
 
     totals = stored(sized.groupBy("mix_source", "_bucket").agg(F.sum("_chars").alias("n")), "sizes")
-    sizes = totals.groupBy("mix_source").agg(F.sum("n").alias("n"))
+    pooled = F.col("mix_source")
     if weights is not None:
-        sizes = sizes.where(F.col("mix_source").isin(list(weights)))
-    named = [r.mix_source for r in sizes.orderBy(F.desc("n"), "mix_source").limit(MOST_SOURCES).collect()]
-    pooled = F.when(F.col("mix_source").isin(named), F.col("mix_source")).otherwise(OTHERS)
-    totals = totals.groupBy(pooled.alias("mix_source"), "_bucket").agg(F.sum("n").alias("n"))
+        pooled = F.when(pooled.isin(list(weights)), pooled).otherwise(OTHERS)
+        totals = totals.groupBy(pooled.alias("mix_source"), "_bucket").agg(F.sum("n").alias("n"))
 
     sums = {r.mix_source: r.n for r in totals.groupBy("mix_source").agg(F.sum("n").alias("n")).collect()}
     if weights is None:

@@ -32,3 +32,15 @@ def test_sources_stay_within_a_block_of_their_weights():
         target = own * weights[s]
         given = np.arange(len(own))
         assert (abs(given - target) < 1).all() and (abs(given + 1 - target - weights[s]) < 1 + 1e-6).all()
+
+
+def test_each_of_many_sources_has_its_own_place_in_the_mix(spark):
+    docs = spark.createDataFrame([(k, "x" * 10, f"site{k % 300}") for k in range(1200)], "doc_id long, text string, source string")
+    weights = {f"site{k}": 1.0 + k % 3 for k in range(300)}
+    for given in (None, weights):
+        rows = mixing.interleave(docs, given, block_chars=10).collect()
+        assert len({r.mix_source for r in rows}) == 300
+        assert sorted(r.mix_slot for r in rows) == list(range(1200))
+    first = [r.mix_source for r in rows if r.mix_slot < 600]
+    assert all(abs(first.count(s) - 600 * w / 600) < 1 + 1e-6 for s, w in weights.items())
+    assert mixing.in_mixed_order(docs.limit(0)).count() == 0
