@@ -8,6 +8,8 @@ Two kinds of findings are merged:
   right takes the literal that it was given earlier in the text, so a secret is found where
   it is written even if it reaches the sensitive name through other names. The parts of the
   final name are scored, and a literal counts from LEAST_SCORE on, if it looks like a value.
+  From HIGH_SCORE on, a quoted literal may also be a short word or a phrase with spaces. The
+  name may have a type (`name: str = "x"`) or be a quoted subscript (`x["name"] = "y"`).
 
 Spans are in code points with an exclusive end. Defined results: a null text is empty and
 has no findings; repeated rows get equal findings; texts are read whole.
@@ -38,13 +40,20 @@ NAME_SCORES = {
     "public": -3, "id": -1, "name": -2, "url": -2, "path": -2, "file": -2, "length": -3, "type": -3,
 }
 LEAST_SCORE = 2
-
-_SIGN = re.compile(r"""["']?[ \t]*(?::=|=>|[:=])[ \t]*(?:(["'])((?:(?!\1)[^\\\n]|\\.)*)\1|([^\s"',;(){}\[\]<>]+))""")
+HIGH_SCORE = 3
+
+#: A type between a name and its value: `name: str | None = "x"`, `name: &'static str = "x"`.
+_TYPE = r"""(?:&?(?:'\w{1,50}[ \t]+)?[A-Za-z_][\w.]{0,99}(?:\[[^\]\n]{0,99}\]|<[^>\n]{0,99}>)?\??(?:[ \t]*\|[ \t]*[\w.]{1,99}){0,9}(?:[ \t]+=(?![=>~])|=(?=[ \t]*["'])))"""
+_SIGN = re.compile(
+    rf"""(?:["'](?:[ \t]*\])?)?[ \t]*(?::=|=>|:[ \t]*{_TYPE}|[:=])[ \t]*"""
+    r"""(?:(?:[bBrRuUfF]{1,2}(?=["']))?(["'])((?:(?!\1)[^\\\n]|\\.)*)\1|([^\s"',;(){}\[\]<>]+))"""
+)
 _NAME_END = re.compile(r"[A-Za-z_$][\w$.-]*\Z", re.ASCII)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _BARE_NAME = re.compile(r"[A-Za-z_$][\w$.]*", re.ASCII)
 _LONGEST_NAME = 200
 _LITERAL = re.compile(r"(?=[^\s]*[0-9])[^\s]{8,}|[^\s]{16,}")
+_PHRASE = re.compile(rf"\s*(?:\S\s*){{{LEAST_VALUE},}}")
 
 
 def name_score(name: str) -> int:
@@ -68,9 +77,10 @@ def sensitive_literals(text: str) -> list[tuple[int, int]]:
     known, found = {}, set()
     for name, value, start, end, quoted in assignments(text):
         if not quoted and _BARE_NAME.fullmatch(value) and value in known:
-            value, start, end = known[value]
-        known[name] = value, start, end
-        if name_score(name) >= LEAST_SCORE and _LITERAL.fullmatch(value):
+            value, start, end, quoted = known[value]
+        known[name] = value, start, end, quoted
+        score = name_score(name)
+        if score >= LEAST_SCORE and _LITERAL.fullmatch(value) or score >= HIGH_SCORE and quoted and _PHRASE.match(value):
             found.add((start, end))
     return sorted(found)
 

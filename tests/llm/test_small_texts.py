@@ -12,6 +12,25 @@ def test_secret_reaches_sensitive_name_through_another():
     assert secret_scan.scan(None)["spans"] == ""
 
 
+def test_secrets_in_typed_subscripted_and_spoken_assignments():
+    # The credentials are made up for the test.
+    for text, value in [
+        ('password: str = "hunter2abc"', "hunter2abc"),
+        ("let pwd: &'static str = \"hunter2abc\";", "hunter2abc"),
+        ('pwd: Optional[str] | None = "hunter2abc"', "hunter2abc"),
+        ('config["db_password"] = "hunter2abc"', "hunter2abc"),
+        ("config['a'][ 'db_pwd' ] = 'hunter2abc'", "hunter2abc"),
+        ('passphrase = "correct horse battery"', "correct horse battery"),
+        ('words = "correct horse battery"\npassphrase = words', "correct horse battery"),
+        ("pwd: abcd=efgh1", "abcd=efgh1"),
+    ]:
+        start = text.index(value)
+        assert (start, start + len(value)) in secret_scan.sensitive_literals(text), text
+        assert value not in secret_scan.mask(text)
+    for text in ('title = "correct horse battery"', 'password_length: int = "hunter2abc"', 'pwd = "abc"', 'client_key = "plain words here"'):
+        assert secret_scan.sensitive_literals(text) == [], text
+
+
 def test_quality_counts_repeated_windows_and_lines():
     text = "a b c d e f g h\n" * 3
     row = quality_rules._assess(pa.array([text, None]), quality_rules.RULES).to_pylist()
