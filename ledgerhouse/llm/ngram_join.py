@@ -174,7 +174,12 @@ def similarity_classes(docs: DataFrame, threshold: float = THRESHOLD, recall: fl
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
-    """The documents without near and exact copies: the smallest doc_id of each class stays, once."""
-    key = "_document_key"
-    kept = similarity_classes(docs).where("doc_id = class_id").select(F.col("doc_id").alias(key)).distinct()
-    return docs.withColumn(key, document_key()).join(kept, key).dropDuplicates([key]).select(*docs.columns)
+    """The documents without near and exact copies: the smallest doc_id of each class stays, once.
+
+    Different texts that share a doc_id are compared as documents of their own.
+    """
+    row, key = "_document_row", "_document_key"
+    named = docs.withColumns({key: document_key(), row: F.xxhash64(document_key(), F.coalesce("text", F.lit("")))})
+    classes = similarity_classes(named.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "class_id").distinct()
+    first = classes.join(named.select(row, key).distinct(), row).groupBy("class_id").agg(F.min(F.struct(key, row)).alias("first"))
+    return named.join(first.select(f"first.{row}"), row).dropDuplicates([row]).select(*docs.columns)

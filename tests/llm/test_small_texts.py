@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from ledgerhouse.llm import mixing, quality_rules, secret_scan
+from ledgerhouse.llm import mixing, ngram_join, quality_rules, secret_scan
 
 
 def test_secret_reaches_sensitive_name_through_another():
@@ -63,3 +63,10 @@ def test_each_of_many_sources_has_its_own_place_in_the_mix(spark):
     first = [r.mix_source for r in rows if r.mix_slot < 600]
     assert all(abs(first.count(s) - 600 * w / 600) < 1 + 1e-6 for s, w in weights.items())
     assert mixing.in_mixed_order(docs.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_id_are_both_kept(spark):
+    one, two = " ".join(f"a{k}" for k in range(60)), " ".join(f"b{k}" for k in range(60))
+    docs = [(5, one), (5, two), (5, two), (5, two + " end"), (7, one + " end"), (8, two), (9, None)]
+    kept = ngram_join.keep_one_per_class(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, (r.text or "")[:2]) for r in kept) == [(5, "a0"), (5, "b0"), (9, "")]
