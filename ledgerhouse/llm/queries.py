@@ -1,9 +1,12 @@
 """Corpus jobs over a data folder: each takes (spark, data_dir) and returns its full result."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.llm import (
+    byte_bpe,
     decontamination,
     language_id,
     license_scan,
@@ -97,3 +100,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+#: The vocabulary that document_tokens reads from the folder TOKENIZER_DIR.
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text they decode to."""
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    encoded = byte_bpe.with_tokens(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), ranks)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(F.col("ids"), spark, ranks), 256).alias("decoded_sha256"),
+    )
