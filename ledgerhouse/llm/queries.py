@@ -17,6 +17,7 @@ from ledgerhouse.llm import (
     secret_scan,
     toxicity,
     url_filter,
+    whitening,
 )
 from ledgerhouse.llm.work import small_side
 
@@ -116,3 +117,36 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), spark, ranks), 256).alias("decoded_sha256"),
     )
+
+
+#: Components of the embeddings that are returned.
+COMPONENTS = 8
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first whitened components of every usable embedding, on whole numbers of 1/1024.
+
+    Each row carries the number of vectors, its vector's exact deviation from the mean (the
+    squares of n * x - sum, null if it doesn't fit a long), the component's share of the
+    variance and how far all whitened components are from being uncorrelated.
+    """
+    usable = whitening.usable_rows(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "embedding")
+    rows = usable.select("vec_id", F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000).alias("x"))
+    n, sums = whitening.vector_sums(rows, "x")
+    fitted = whitening.first_components(whitening.fit_whitening(rows, "x", n, sums), COMPONENTS)
+    total = F.lit(fitted.total_variance)
+    explained = F.array(*[F.lit(float(e)) / total for e in fitted.variances]).cast("array<double>")
+    gaps = F.zip_with("x", F.lit(sums.tolist()).cast("array<long>"), lambda x, s: F.lit(n) * x - s)
+    return (
+        rows.select("vec_id", F.aggregate(gaps, F.lit(0).cast("long"), lambda total, g: F.try_add(total, F.try_multiply(g, g))).alias("deviation"), whitening.whiten(F.col("x"), fitted).alias("w"))
+        .select("vec_id", "deviation", F.posexplode("w").alias("at", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("at") + 1).alias("component"),
+            F.lit(n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, F.col("at")).alias("explained"),
+            F.lit(whitening.identity_error(rows, "x", fitted)).alias("identity_error"),
+        )
+    )
