@@ -25,12 +25,9 @@ from ledgerhouse.schemas import (
 )
 
 
-def map_missing(lines: DataFrame) -> DataFrame:
-    """Fields exactly equal to a missing-value token become NULL; all else is kept."""
-    return lines.select(
-        *[c for c in lines.columns if c not in RAW_FIELDS],
-        *[missing_to_null(F.col(c)).alias(c) for c in RAW_FIELDS],
-    ).select(*LINE_COLUMNS, *RAW_FIELDS)
+def map_missing(lines: DataFrame, *more: str) -> DataFrame:
+    """Fields exactly equal to a missing-value token become NULL; all else, with the columns `more`, is kept."""
+    return lines.select(*LINE_COLUMNS, *more, *[missing_to_null(F.col(c)).alias(c) for c in RAW_FIELDS])
 
 
 def _not_a_number(c: str) -> Column:
@@ -49,7 +46,14 @@ def rejection_reasons(mapped: DataFrame, with_repeated_keys: bool = False) -> Co
 
 
 def is_rejected(mapped: DataFrame) -> Column:
-    return F.size(rejection_reasons(mapped)) > 0
+    """Whether any reason applies, without listing them."""
+    limits = {**dict.fromkeys(SHORT_TEXT, SHORT_LIMIT), **dict.fromkeys(LONG_TEXT, LONG_LIMIT)}
+    broken = F.col("transaction_id").isNull()
+    for column, limit in limits.items():
+        broken = broken | F.coalesce(F.length(column) > limit, F.lit(False))
+    for column in NUMERIC_FIELDS:
+        broken = broken | _not_a_number(column)
+    return broken
 
 
 def landing_violations(lines: DataFrame) -> DataFrame:
@@ -58,17 +62,15 @@ def landing_violations(lines: DataFrame) -> DataFrame:
     repeated_key marks every line whose non-NULL transaction_id appears on another
     line of the same batch.
     """
-    mapped = map_missing(lines)
-    same_key = Window.partitionBy("batch_ts", "transaction_id")
-    counted = mapped.withColumn(
-        "_same_key_lines",
-        F.when(F.col("transaction_id").isNotNull(), F.count(F.lit(1)).over(same_key)),
-    )
+    mapped = map_missing(lines.withColumn("raw_id", F.col("transaction_id")), "raw_id")
+    keys = mapped.where(F.col("transaction_id").isNotNull()).groupBy("batch_ts", "transaction_id")
+    repeated = keys.agg(F.count(F.lit(1)).alias("_same_key_lines")).where("_same_key_lines > 1")
+    counted = mapped.join(repeated, ["batch_ts", "transaction_id"], "left")
     return counted.select(
         "file_name",
         "batch_ts",
         "file_row",
-        "transaction_id",
+        F.col("raw_id").alias("transaction_id"),
         F.explode(rejection_reasons(counted, with_repeated_keys=True)).alias("reason"),
     )
 
@@ -152,6 +154,55 @@ def apply_batches(landing: DataFrame, lines: DataFrame) -> DataFrame:
     return latest_per_id(landing_versions(landing, accepted_lines(lines)))
 
 
+def carried_only(lines: DataFrame) -> DataFrame:
+    """Lines without the values of columns that their file's `header` doesn't name."""
+    return lines.select(
+        *[c for c in lines.columns if c not in RAW_FIELDS],
+        *[F.when(F.array_contains("header", c), F.col(c)).alias(c) for c in RAW_FIELDS],
+    )
+
+
+def apply_partial_lines(landing: DataFrame, lines: DataFrame) -> DataFrame:
+    """The landing table after every accepted line set the columns that its file carries.
+
+    lines: raw lines with `header`, the columns of their file, and `delivery`, the order of
+    deliveries within a batch. Each column takes its value, NULL included, from the last
+    accepted line that carries it: batches in stamp order, then delivery, file name and line.
+    One keyed aggregation that combines before the shuffle.
+    """
+    raw = carried_only(lines)
+    mapped = map_missing(raw, "header", "delivery")
+    accepted = mapped.where(~is_rejected(mapped)).select(
+        *typed_landing_values(mapped), "header", F.col("batch_ts").alias("load_timestamp"), "delivery", "file_name", "file_row"
+    )
+    base = landing.select(*LANDING_COLUMNS, F.lit(None).cast("array<string>").alias("header"), F.lit(-1).alias("delivery"))
+    rows = base.unionByName(accepted, allowMissingColumns=True)
+    place = F.struct(F.col("delivery") >= 0, "load_timestamp", "delivery", "file_name", "file_row")
+
+    def last(column: str) -> Column:
+        carries = F.col("header").isNull() | F.array_contains("header", column)
+        return F.max_by(F.struct(column), F.when(carries, place))[column].alias(column)
+
+    values = [last(c) for c in RAW_FIELDS if c != "transaction_id"]
+    return rows.groupBy("transaction_id").agg(*values, F.max_by("load_timestamp", place).alias("load_timestamp")).select(*LANDING_COLUMNS)
+
+
+def landing_history(landing: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each landed transaction that differs from the one before it, with its period of validity."""
+    values = F.struct(*[c for c in RAW_FIELDS if c != "transaction_id"])
+    in_order = Window.partitionBy("transaction_id").orderBy("_from_batch", "load_timestamp")
+    versions = landing_versions(landing, changes).withColumns(
+        {"_first": F.row_number().over(in_order) == 1, "_same": values.eqNullSafe(F.lag(values).over(in_order))}
+    )
+    return versions.where("_first OR NOT _same").select(
+        "transaction_id",
+        F.row_number().over(in_order).alias("version"),
+        F.col("load_timestamp").alias("valid_from"),
+        F.lead("load_timestamp").over(in_order).alias("valid_to"),
+        *[c for c in RAW_FIELDS if c != "transaction_id"],
+    )
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Keyed upsert: source rows replace matching target rows (NULLs included), new keys are
     inserted, nothing is deleted. The source must hold one row per key.

@@ -144,9 +144,14 @@ def latest_members(members: DataFrame) -> DataFrame:
     )
 
 
-def customer_dim(silver: DataFrame) -> DataFrame:
-    """Distinct customers."""
-    members = silver.select(
+def members_by_batch(members: DataFrame) -> DataFrame:
+    """One row per id and stamp; where two sets of attributes share both, the greater set."""
+    attributes = [c for c in members.columns if c not in ("id", "load_timestamp")]
+    return members.groupBy("id", "load_timestamp").agg(F.max(F.struct(*attributes)).alias("a")).select("id", "a.*", "load_timestamp")
+
+
+def _customers(silver: DataFrame) -> DataFrame:
+    return silver.select(
         F.col("customer_id").alias("id"),
         F.col("customer_first_name").alias("first_name"),
         F.col("customer_last_name").alias("last_name"),
@@ -154,7 +159,20 @@ def customer_dim(silver: DataFrame) -> DataFrame:
         F.col("customer_phone").alias("phone"),
         "load_timestamp",
     )
-    return latest_members(members).select(*CUSTOMER_DIM_COLUMNS)
+
+
+def _locations(silver: DataFrame) -> DataFrame:
+    return silver.select(
+        F.col("customer_location_id").alias("id"),
+        F.col("customer_city").alias("city"),
+        F.col("customer_country").alias("country"),
+        "load_timestamp",
+    )
+
+
+def customer_dim(silver: DataFrame) -> DataFrame:
+    """Distinct customers."""
+    return latest_members(_customers(silver)).select(*CUSTOMER_DIM_COLUMNS)
 
 
 def product_dim(silver: DataFrame) -> DataFrame:
@@ -167,10 +185,20 @@ def product_dim(silver: DataFrame) -> DataFrame:
 
 def location_dim(silver: DataFrame) -> DataFrame:
     """Distinct (city, country) locations."""
-    members = silver.select(
-        F.col("customer_location_id").alias("id"),
-        F.col("customer_city").alias("city"),
-        F.col("customer_country").alias("country"),
-        "load_timestamp",
-    )
-    return latest_members(members).select(*LOCATION_DIM_COLUMNS)
+    return latest_members(_locations(silver)).select(*LOCATION_DIM_COLUMNS)
+
+
+def customers_seen(silver: DataFrame) -> DataFrame:
+    """The customers of each batch."""
+    return members_by_batch(_customers(silver)).select(*CUSTOMER_DIM_COLUMNS)
+
+
+def products_seen(silver: DataFrame) -> DataFrame:
+    """The products of each batch."""
+    products = silver.select(F.col("product_id").alias("id"), F.col("product_name").alias("name"), "load_timestamp")
+    return members_by_batch(products).select(*PRODUCT_DIM_COLUMNS)
+
+
+def locations_seen(silver: DataFrame) -> DataFrame:
+    """The locations of each batch."""
+    return members_by_batch(_locations(silver)).select(*LOCATION_DIM_COLUMNS)

@@ -1,37 +1,37 @@
 """Incremental maintenance of the warehouse, batch after batch, and its reports.
 
-State lives in a TableStore. The landing keeps an append-only change log: chunk 0 is
-the landing table of the first build, every later chunk holds, per batch and transaction
-id, the version that a refresh upserted (stamped with its batch). A refresh takes the
-delivered batches that are later than everything the log and its rejects hold:
-
-1. ingest: the accepted versions are appended to the log, rejected lines are
-   quarantined, and a new landing snapshot is written;
-2. every incremental relation (silver, fact, the three dimensions, the missing-quantity
-   quarantine) reads the log rows stamped after its *own* mark, cleans them as silver
-   does, merges them on its key and writes a new version;
-3. the 58 quality checks are run and recorded (reported, not gating).
-
-Because each log row keeps its batch stamp, a refresh over several batches gives the
-same tables as applying the batches one at a time: later batches win, rows are stamped
-with the batch they came from, a transaction whose key changed leaves its old row behind,
-and dimensions keep the members of every batch. Progress is derived from the tables' own
-marks, so a stopped job simply runs again: no batch is applied twice and a half-written
-version is rewritten.
+State lives in a TableStore, in tables kept as changes: a base from the first build, then
+for each refresh only the rows that its batches inserted or replaced, stamped with their
+batch. A refresh takes the delivered batches that are later than everything the landing
+table and its rejects hold:
+
+1. ingest: the accepted lines become changes of the landing table, rejected ones are
+   quarantined;
+2. the landing rows stamped after silver's *own* mark are cleaned once and become changes of
+   silver. The fact, the three dimensions and the missing-quantity quarantine each take what
+   is newer than their own mark;
+3. the failures of the 58 quality checks after each new batch are recorded (reported, not gating).
+
+A refresh over several batches writes the changes of each of them in one job, so every table
+can be read as it stood after any batch (`store.read(name, until=stamp)`). Later batches win,
+a transaction whose key changed leaves its old row behind, and dimensions keep the members of
+every batch. Progress is derived from the tables' own marks, so a stopped job simply runs
+again: no batch is applied twice and a half-written version is rewritten.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators import landing as ld
-from ledgerhouse.operators import quality as qa
+from ledgerhouse.operators import running
 from ledgerhouse.operators import silver as sv
 from ledgerhouse.operators import star
 from ledgerhouse.plans.context import Warehouse
 from ledgerhouse.schemas import LANDING_COLUMNS, SILVER_COLUMNS
-from ledgerhouse.sources.store import TableStore, new_work_dir
+from ledgerhouse.sources.store import TableStore, materialized, new_work_dir
 
-LOG = "landing_log"
 LANDING = "landing"
 REJECTS = "landing_rejects"
 SILVER = "silver"
@@ -41,18 +41,14 @@ PRODUCTS = "product_dim"
 LOCATIONS = "location_dim"
 QUARANTINE = "missing_quantity"
 CALENDAR = "date_dim"
-QUALITY = "quality_report"
+QUALITY = "quality_by_batch"
+MONTHLY = "agg_sales_monthly"
 
 INCREMENTAL = [SILVER, FACT, CUSTOMERS, PRODUCTS, LOCATIONS, QUARANTINE]
 
 
-def _log_frame(changes: DataFrame, from_batch: int) -> DataFrame:
-    return changes.select(
-        *LANDING_COLUMNS,
-        F.lit(from_batch).alias("_from_batch"),
-        (F.col("file_name") if "file_name" in changes.columns else F.lit(None).cast("string")).alias("file_name"),
-        (F.col("file_row") if "file_row" in changes.columns else F.lit(None).cast("int")).alias("file_row"),
-    )
+#: What each relation keeps from silver; a dimension's rows are the members seen in each batch.
+FROM_SILVER = {FACT: sv.transaction_fact, CUSTOMERS: sv.customers_seen, PRODUCTS: sv.products_seen, LOCATIONS: sv.locations_seen}
 
 
 class IncrementalWarehouse:
@@ -65,112 +61,65 @@ class IncrementalWarehouse:
         self.relations = list(relations)
         self.checks = checks
 
-    # -- the change log ---------------------------------------------------------------
-    def log(self) -> DataFrame:
-        paths = [self.store.path(LOG, v) for v in self.store.committed_versions(LOG)]
-        return self.spark.read.parquet(*paths)
-
+    # -- the landing table --------------------------------------------------------------
     def start(self, landing_rows: DataFrame) -> None:
-        """First run: the landing table becomes log chunk 0 and snapshot 0; the calendar is written once."""
-        if self.store.latest_version(LOG, 0) is None:
-            self.store.write(LOG, _log_frame(landing_rows, 0), version=0)
+        """First run: the landing table becomes its own base; the calendar is written once."""
         if self.store.latest_version(LANDING, 0) is None:
-            self.store.write(LANDING, landing_rows.select(*LANDING_COLUMNS), version=0)
+            self.store.write_changes(LANDING, landing_rows.select(*LANDING_COLUMNS), "transaction_id", version=0)
         if not self.store.exists(CALENDAR):
             self.store.write(CALENDAR, self.wh.date_dim, version=0)
 
     def loaded_until(self):
-        """The latest batch in the log or, where it was refused as a whole, in the rejects; None before the first."""
-        versions = [v for v in self.store.committed_versions(LOG) if v > 0]
+        """The latest batch in the landing table or, where it was refused as a whole, in the rejects; None before the first."""
+        versions = [v for v in self.store.committed_versions(LANDING) if v > 0]
         if not versions:
             return None
-        log = self.spark.read.parquet(*[self.store.path(LOG, v) for v in versions])
         rejects = self.spark.read.parquet(*[self.store.path(REJECTS, v) for v in versions])
-        marks = [ld.mark_value(log), ld.mark_value(rejects, "batch_ts")]
+        marks = [ld.mark_value(self.store.changes(LANDING).where("v > 0")), ld.mark_value(rejects, "batch_ts")]
         return max((m for m in marks if m is not None), default=None)
 
     def ingest(self, lines: DataFrame) -> None:
-        """Append the accepted versions of new batches to the log; what it refuses goes to the rejects."""
-        version = self.store.latest_version(LOG) + 1
+        """Write the accepted lines of new batches as changes of the landing table and the refused ones to the rejects."""
+        version = self.store.latest_version(LANDING) + 1
         self.store.write(REJECTS, ld.rejected_lines(lines), version=version)
-        self.store.write(LOG, _log_frame(ld.change_log(lines), 1), version=version)
-
-    def refresh_landing(self) -> None:
-        """Bring the landing snapshot up to the last chunk of the log."""
-        done = self.store.latest_version(LANDING)
-        chunks = [self.store.path(LOG, v) for v in self.store.committed_versions(LOG) if v > done]
-        if chunks:
-            changes = self.spark.read.parquet(*chunks).drop("_from_batch")
-            landing = ld.latest_per_id(ld.landing_versions(self.store.read(LANDING), changes))
-            self.store.write(LANDING, landing, version=self.store.latest_version(LOG))
+        self.store.write_changes(LANDING, ld.change_log(lines), "transaction_id", version=version)
 
     # -- relations --------------------------------------------------------------------
     def _mark(self, name: str):
-        if not self.store.exists(name):
-            return None
-        return ld.mark_value(self.store.read(name))
+        return ld.mark_value(self.store.changes(name)) if self.store.exists(name) else None
 
-    def _slices(self, log: DataFrame, mark) -> list[tuple[DataFrame, object]]:
-        """Log rows newer than a relation's mark, as (rows, stamp) slices in apply order.
+    def _new_silver(self, landed: DataFrame, mark) -> DataFrame:
+        """Cleaned landing rows newer than silver's mark, one per transaction key and batch.
 
-        A NULL mark (no table yet, or an empty one) means everything: the first-build
-        rows stamped with their own mark, then every batch row after them.
+        The first build takes everything: the base rows, stamped with their own mark, and every batch after them.
         """
         if mark is not None:
-            return [(ld.newer_than(log, mark).where(F.col("_from_batch") == 1), None)]
-        first = log.where(F.col("_from_batch") == 0)
-        first_mark = ld.mark_value(first)
-        later = log.where(F.col("_from_batch") == 1)
-        if first_mark is not None:
-            later = ld.newer_than(later, first_mark)
-        return [(first, first_mark), (later, None)]
-
-    def _silver_slices(self, log: DataFrame, mark, each_batch: bool) -> list[DataFrame]:
-        return [
-            sv.silver_transactions(rows.select(*LANDING_COLUMNS), self.wh.vocab, stamp, each_batch and stamp is None)
-            for rows, stamp in self._slices(log, mark)
-        ]
+            later = ld.newer_than(landed.where("v > 0"), mark)
+            return sv.silver_transactions(later, self.wh.vocab, each_batch=True)
+        base = landed.where("v = 0")
+        first_mark = ld.mark_value(base)
+        later = ld.newer_than(landed.where("v > 0"), first_mark)
+        first = sv.silver_transactions(base, self.wh.vocab, first_mark)
+        return first.unionByName(sv.silver_transactions(later, self.wh.vocab, each_batch=True))
 
     def refresh(self) -> None:
-        self.refresh_landing()
-        log = self.log()
-        log_mark = ld.mark_value(log)
-        for name in self.relations:
-            mark = self._mark(name)
-            if mark is not None and log_mark is not None and mark >= log_mark:
-                continue
-            if name == QUARANTINE:
-                self._refresh_quarantine(log, mark)
-                continue
-            merged = self.store.read(name) if self.store.exists(name) else None
-            for new in self._silver_slices(log, mark, each_batch=name in (CUSTOMERS, PRODUCTS, LOCATIONS)):
-                if name == SILVER:
-                    merged = new if merged is None else ld.merge_upsert(merged, new, "transaction_id")
-                elif name == FACT:
-                    new = sv.transaction_fact(new)
-                    merged = new if merged is None else ld.merge_upsert(merged, new, "transaction_id")
-                else:
-                    build = {CUSTOMERS: sv.customer_dim, PRODUCTS: sv.product_dim, LOCATIONS: sv.location_dim}[name]
-                    merged = self._members(merged, build(new))
-            self.store.write(name, merged)
-
-    def _replace(self, name: str, new: DataFrame, key: str) -> DataFrame:
-        if not self.store.exists(name):
-            return new
-        return ld.merge_upsert(self.store.read(name), new, key)
-
-    @staticmethod
-    def _members(current: DataFrame | None, new: DataFrame) -> DataFrame:
-        """Members are added or restamped, never removed."""
-        if current is None:
-            return new
-        return sv.latest_members(current.select(*new.columns).unionByName(new)).select(*new.columns)
-
-    def _refresh_quarantine(self, log: DataFrame, mark) -> None:
-        """Landing versions with a NULL quantity replace the id's quarantined row."""
-        rows = ld.newer_than(log, mark)
-        missing = ld.latest_per_id(rows.where(F.col("quantity").isNull()))
-        self.store.write(QUARANTINE, self._replace(QUARANTINE, missing, "transaction_id"))
+        """Bring every relation up to the last batch of the landing table."""
+        landed = self.store.changes(LANDING)
+        landing_mark = ld.mark_value(landed)
+        if QUARANTINE in self.relations:
+            missing = ld.newer_than(landed, self._mark(QUARANTINE)).where(F.col("quantity").isNull())
+            self.store.write_changes(QUARANTINE, missing.select(*LANDING_COLUMNS), "transaction_id")
+        if set(self.relations) == {QUARANTINE}:
+            return
+        marks = {name: self._mark(name) for name in (SILVER, *FROM_SILVER) if name == SILVER or name in self.relations}
+        if marks[SILVER] is None or landing_mark is not None and marks[SILVER] < landing_mark:
+            self.store.write_changes(SILVER, self._new_silver(landed, marks[SILVER]), "transaction_id")
+        silver = self.store.changes(SILVER)
+        silver_mark = ld.mark_value(silver)
+        for name, mark in marks.items():
+            if name != SILVER and (mark is None or mark < silver_mark):
+                new = FROM_SILVER[name](ld.newer_than(silver, mark))
+                self.store.write_changes(name, new, "transaction_id" if name == FACT else "id")
 
     # -- reporting --------------------------------------------------------------------
     def tables(self) -> dict[str, DataFrame]:
@@ -194,12 +143,66 @@ class IncrementalWarehouse:
             "marts.agg_sales_country": star.sales_by_country(fact, locations),
         }
 
-    def record_quality(self) -> None:
-        """The report on the tables as they stand, once for each chunk of the log."""
-        version = self.store.latest_version(LOG)
-        if self.checks is not None and version not in self.store.committed_versions(QUALITY):
-            report = qa.quality_report(qa.run_checks(self.tables(), self.checks))
-            self.store.write(QUALITY, report, version=version)
+    def failure_steps(self) -> DataFrame:
+        """How the failures of the checks changed with each batch, from the changes of the tables alone."""
+        spec = self.checks.collect()
+        fact, calendar = self.store.changes(FACT), self.store.read(CALENDAR)
+        kept = {"bronze.customer_transactions": (LANDING, "transaction_id"), "silver.transaction": (SILVER, "transaction_id"), "gold.transaction_fct": (FACT, "transaction_id"),
+                "gold.customer_dim": (CUSTOMERS, "id"), "gold.product_dim": (PRODUCTS, "id"), "gold.location_dim": (LOCATIONS, "id")}
+        parts = []
+        for model, (name, key) in kept.items():
+            changes = self.store.changes(name)
+            columns = sorted({r.column_name for r in spec if (r.model, r.test) == (model, "not_null")})
+            if columns:
+                parts.append(running.null_steps(changes, [key], model, columns))
+            for r in spec:
+                if (r.model, r.test) == (model, "unique") and r.column_name != key:
+                    parts.append(running.repeated_steps(changes, [key], model, r.column_name))
+                if (r.model, r.test) == (model, "relationships"):
+                    if r.parent_model == "gold.date_dim":
+                        parents = calendar.select(F.col(r.parent_column).alias("parent"), F.lit(None).cast("timestamp").alias("since"))
+                    else:
+                        parents = self.store.changes(kept[r.parent_model][0]).groupBy(F.col(r.parent_column).alias("parent")).agg(F.min("load_timestamp").alias("since"))
+                    parts.append(running.orphan_steps(changes, [key], model, r.column_name, parents))
+        days = calendar.where(F.col("date").isNotNull()).select(F.col("date").alias("transaction_date"), F.col("year_number").alias("year"), F.col("month_of_year").alias("month"))
+        places = self.store.read(LOCATIONS).select(F.col("id").alias("customer_location_id"), "country")
+        marts = [
+            ("marts.agg_sales_monthly", fact.join(days, "transaction_date"), {"year": "year", "month": "month"}, "monthly_revenue"),
+            ("marts.agg_sales_customer", fact, {"customer_id": "customer_id"}, "revenue"),
+            ("marts.agg_sales_country", fact.join(places, "customer_location_id"), {"country": "country"}, "monthly_revenue"),
+        ]
+        for model, facts, names, revenue in marts:
+            groups = running.revenue_after_batches(facts, {c: F.col(c) for c in names.values()})
+            parts.append(running.mart_steps(groups, model, names, revenue))
+        return reduce(DataFrame.unionByName, parts)
+
+    def record_quality(self, batches: DataFrame) -> None:
+        """Every check after each of the batches (batch_ts), kept as a table."""
+        if self.checks is not None:
+            self.store.write(QUALITY, running.report_by_batch(self.failure_steps(), self.checks, batches))
+
+    def repair(self) -> dict[str, tuple[int, int, int, int]]:
+        """Replace silver, the fact and the dimensions by a full build on the landing table as it stands.
+
+        Rows whose key the full build lacks were left behind by corrected transactions; they go to
+        a table of their own (`<relation>_removed`). Returns removed, added, changed and final rows.
+        """
+        landing = self.store.read(LANDING)
+        silver = materialized(sv.silver_transactions(landing, self.wh.vocab, ld.mark_value(landing)), SILVER)
+        full = {SILVER: silver, FACT: sv.transaction_fact(silver), CUSTOMERS: sv.customer_dim(silver), PRODUCTS: sv.product_dim(silver), LOCATIONS: sv.location_dim(silver)}
+        counts = {}
+        for name, built in full.items():
+            key = self.store.merge_key(name)
+            values = F.struct(*[c for c in built.columns if c not in (key, "load_timestamp")])
+            now = self.store.read(name)
+            both = now.select(key, values.alias("old"), F.lit(True).alias("was")).join(built.select(key, values.alias("new"), F.lit(True).alias("stays")), key, "full_outer")
+            gone, new = F.col("stays").isNull(), F.col("was").isNull()
+            changed = ~gone & ~new & ~F.col("old").eqNullSafe(F.col("new"))
+            counts[name] = tuple(both.agg(F.count_if(gone), F.count_if(new), F.count_if(changed), F.count_if(~gone)).first())
+            self.store.write(f"{name}_removed", now.join(built.select(key), key, "left_anti"))
+            if any(counts[name][:3]):
+                self.store.write_base(name, built)
+        return counts
 
     # -- driving ----------------------------------------------------------------------
     def pending(self, lines: DataFrame) -> list:
@@ -211,15 +214,15 @@ class IncrementalWarehouse:
         """First build if needed, then a refresh with the pending batches: all together or so many at a time."""
         self.start(self.wh.landing_rows)
         self.refresh()
-        self.record_quality()
         stamps = self.pending(lines)
         dtype = lines.schema["batch_ts"].dataType
         size = batches_at_once or len(stamps)
         for at in range(0, len(stamps), size or 1):
             first, last = (ld.stamp_literal(t, dtype) for t in (stamps[at], stamps[min(at + size, len(stamps)) - 1]))
-            self.ingest(lines.where(F.col("batch_ts").between(first, last)))
+            new = lines.where(F.col("batch_ts").between(first, last))
+            self.ingest(new)
             self.refresh()
-            self.record_quality()
+            self.record_quality(new.select("batch_ts").distinct())
 
 
 def _incremental(spark: SparkSession, data_dir: str, relations, checks=False) -> IncrementalWarehouse:
@@ -262,6 +265,47 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "relation string, row_count bigint")
 
 
+def quality_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures and status of every quality check after every delivered batch."""
+    return _incremental(spark, data_dir, INCREMENTAL, checks=True).store.read(QUALITY)
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a repair of the incrementally maintained warehouse removes, adds and changes."""
+    counts = _incremental(spark, data_dir, [SILVER, FACT, CUSTOMERS, PRODUCTS, LOCATIONS]).repair()
+    names = {SILVER: "silver.transaction", FACT: "gold.transaction_fct", CUSTOMERS: "gold.customer_dim", PRODUCTS: "gold.product_dim", LOCATIONS: "gold.location_dim"}
+    return spark.createDataFrame([(names[n], *c) for n, c in counts.items()], "relation string, removed long, added long, changed long, row_count long")
+
+
+def maintain_monthly_mart(iw: IncrementalWarehouse) -> None:
+    """Keep the monthly mart as changes: each batch writes the months it touched, as they stand after it."""
+    changes = running.monthly_mart_changes(iw.store.changes(FACT), iw.store.read(CALENDAR))
+    iw.store.write_changes(MONTHLY, ld.newer_than(changes, iw._mark(MONTHLY)), "year,month")
+
+
+def refresh_marts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly mart after the last batch, beside a full recompute, and how often each month was rebuilt."""
+    iw = _incremental(spark, data_dir, [SILVER, FACT])
+    maintain_monthly_mart(iw)
+    first_build = ld.mark_value(iw.wh.landing_rows)
+    rebuilt = ld.newer_than(iw.store.changes(MONTHLY), first_build).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rebuilds"))
+    full = star.sales_monthly(iw.store.read(FACT), iw.store.read(CALENDAR)).select("year", "month", F.col("monthly_revenue").alias("full_revenue"))
+    return (
+        iw.store.read(MONTHLY)
+        .join(full, ["year", "month"], "full_outer")
+        .join(rebuilt, ["year", "month"], "left")
+        .select("year", "month", "quarter", "monthly_revenue", "full_revenue", F.coalesce("rebuilds", F.lit(0)).alias("rebuilds"), F.col("load_timestamp").alias("last_refresh"))
+    )
+
+
+def monthly_closings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly mart as it stood after the last batch of each calendar month."""
+    iw = _incremental(spark, data_dir, [SILVER, FACT])
+    maintain_monthly_mart(iw)
+    last = iw.wh.txn_files.groupBy(F.date_trunc("month", "batch_ts")).agg(F.max("batch_ts").alias("closed_at"))
+    return running.closings(iw.store.changes(MONTHLY), [r.closed_at for r in last.collect()])
+
+
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """An interrupted refresh resumed from the tables' own marks; returns the final fact.
 

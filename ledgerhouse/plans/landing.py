@@ -13,7 +13,7 @@ from ledgerhouse.operators import landing as ld
 from ledgerhouse.operators import silver as sv
 from ledgerhouse.plans.context import Warehouse
 from ledgerhouse.schemas import CLEANED_TEXT, LANDING_COLUMNS, RAW_FIELDS
-from ledgerhouse.sources.store import TableStore, new_work_dir
+from ledgerhouse.sources.store import TableStore, materialized, new_work_dir
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +46,14 @@ def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_landing_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines the typed landing table refuses, one row per (line, reason)."""
-    return ld.landing_violations(Warehouse(spark, data_dir).txn_files)
+    """Raw lines the typed landing table refuses, one row per (line, reason), kept as a quarantine table."""
+    return materialized(ld.landing_violations(Warehouse(spark, data_dir).txn_files), "landing_violations")
+
+
+def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each landed transaction with its period of validity, as a table."""
+    wh = Warehouse(spark, data_dir)
+    return materialized(ld.landing_history(wh.landing_rows, wh.changes), "transaction_history")
 
 
 def batch_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,24 @@ never see a half-written table, and a job that died mid-write is simply redone b
 writing the same version again. There is one writer per table; old versions can be
 removed by the caller's retention policy.
 
+A table can also be kept as changes: its first version is a base, and each later one holds
+only the rows that a load inserted or replaced, each stamped with its batch. Reading merges
+them on the table's key, so a load costs what it changes, and the table can be read as it
+stood after any batch. `compact` writes the merged rows as a new base.
+
 Working folders live under the cluster's shared checkpoint folder
 (`spark.checkpoint.dir`), never on a machine-local disk.
 """
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ledgerhouse.operators.landing import mark_value, stamp_literal
+
+#: The column that holds the batch of each row of a table kept as changes.
+STAMP = "load_timestamp"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,6 +43,13 @@ def new_work_dir(spark: SparkSession, prefix: str) -> str:
     return f"{checkpoint_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """df written to a fresh shared folder and read back, so that it is computed once and survives lost executors."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Versioned tables under one root folder."""
 
@@ -67,11 +85,61 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.latest_version(name) is not None
 
-    def read(self, name: str, at_most: int | None = None) -> DataFrame:
+    def _marks(self, name: str, mark: str) -> list[str]:
+        """What the marker folders `_<mark>=<value>` of a table say."""
+        fs, p = self._fs(f"{self.root}/{name}")
+        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+        return [n.split("=", 1)[1] for n in names if n.startswith(f"_{mark}=")]
+
+    def _set_mark(self, name: str, mark: str, value) -> None:
+        fs, p = self._fs(f"{self.root}/{name}/_{mark}={value}")
+        fs.mkdirs(p)
+
+    def merge_key(self, name: str) -> str | None:
+        """The key columns, parted by commas, of a table kept as changes; None for a table whose versions are whole."""
+        return next(iter(self._marks(name, "key")), None)
+
+    def read(self, name: str, at_most: int | None = None, until=None) -> DataFrame:
+        """The table as of a version or, where it is kept as changes, as of the batch stamped `until`."""
         v = self.latest_version(name, at_most)
         if v is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(self.path(name, v))
+        key = self.merge_key(name)
+        if key is None:
+            return self.spark.read.parquet(self.path(name, v))
+        newest = Window.partitionBy(*key.split(",")).orderBy(F.col("v").desc(), F.col(STAMP).desc())
+        rows = self.changes(name, at_most, until)
+        return rows.withColumn("_newest", F.row_number().over(newest)).where("_newest = 1").drop("_newest", "v")
+
+    def changes(self, name: str, at_most: int | None = None, until=None) -> DataFrame:
+        """The rows of the last base that is old enough and of all loads after it, with their version `v`."""
+        versions = [v for v in self.committed_versions(name) if at_most is None or v <= at_most]
+        bases = sorted(v for v in map(int, self._marks(name, "base")) if v in versions)
+        if until is not None:
+            bases = [v for v in bases if (mark_value(self._versions(name, [v])) or until) <= until]
+        rows = self._versions(name, [v for v in versions if not bases or v >= bases[-1]])
+        return rows if until is None else rows.where(F.col(STAMP) <= stamp_literal(until, rows.schema[STAMP].dataType))
+
+    def _versions(self, name: str, versions: list[int]) -> DataFrame:
+        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*[self.path(name, v) for v in versions])
+
+    def write_changes(self, name: str, df: DataFrame, key: str, version: int | None = None) -> int:
+        """Write the rows a load inserted or replaced: at most one for each key and batch. The first load makes the table."""
+        self._set_mark(name, "key", key)
+        if self.exists(name):
+            kept = [f for f in self.changes(name).schema if f.name != "v"]
+            df = df.select(*[F.col(f.name).cast(f.dataType) for f in kept])
+        return self.write(name, df, version)
+
+    def write_base(self, name: str, df: DataFrame) -> int:
+        """Replace all rows of a table kept as changes; its state after earlier batches stays readable."""
+        version = self.latest_version(name) + 1
+        self._set_mark(name, "base", version)
+        return self.write(name, df, version)
+
+    def compact(self, name: str) -> int:
+        """Write the merged rows of a table kept as changes as its new base."""
+        return self.write_base(name, self.read(name))
 
     def write(self, name: str, df: DataFrame, version: int | None = None, partition_by=None) -> int:
         """Write df as a new committed version (or redo the given version); returns it."""

@@ -121,3 +121,34 @@ def test_new_batches_load_and_a_moved_buyer_keeps_all_places(spark):
     assert {r.city for r in store.read(LOCATIONS).collect()} == {"Lyon", "Paris", "Nice"}
     assert {r.transaction_id: r.load_timestamp for r in store.read(LANDING).collect()} == {"A": T[4], "B": T[2], "C": T[2]}
     assert IncrementalWarehouse(wh, store, [LOCATIONS]).pending(lines) == []
+
+
+def _sorted_rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_tables_can_be_read_as_of_any_batch(spark):
+    lines = _lines(spark)
+    relations = [SILVER, FACT, LOCATIONS, QUARANTINE]
+    store = TableStore(spark, _folder(spark, "store"))
+    IncrementalWarehouse(_warehouse(spark, _empty_landing(spark), _folder(spark, "data")), store, relations).run(lines)
+    assert store.changes(FACT).select("v").distinct().count() == 1  # all batches were written by one job
+    stepwise = TableStore(spark, _folder(spark, "store"))
+    wh = _warehouse(spark, _empty_landing(spark), _folder(spark, "data"))
+    for stamp in (T[0], T[1], T[2], T[4]):
+        until = F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz")
+        IncrementalWarehouse(wh, stepwise, relations).run(lines.where(F.col("batch_ts") <= until))
+        for name in (LANDING, *relations):
+            assert _sorted_rows(store.read(name, until=stamp)) == _sorted_rows(stepwise.read(name)), (name, stamp)
+    # The last batch changed one transaction, so it wrote one row.
+    assert stepwise.changes(FACT).groupBy("v").count().orderBy("v").collect()[-1]["count"] == 1
+
+
+def test_compacted_table_keeps_its_rows_and_its_past(spark):
+    store = TableStore(spark, _folder(spark, "store"))
+    IncrementalWarehouse(_warehouse(spark, _empty_landing(spark), _folder(spark, "data")), store, [SILVER]).run(_lines(spark))
+    now, then = _sorted_rows(store.read(SILVER)), _sorted_rows(store.read(SILVER, until=T[1]))
+    store.compact(SILVER)
+    assert store.changes(SILVER).count() == len(now)
+    assert _sorted_rows(store.read(SILVER)) == now
+    assert _sorted_rows(store.read(SILVER, until=T[1])) == then
