@@ -47,11 +47,6 @@ def blank_to_null(c: Column) -> Column:
     return F.when(t != F.lit(""), t)
 
 
-def is_decimal_text(c: Column) -> Column:
-    """True when the space-trimmed text is a decimal number."""
-    return trim_spaces(c).rlike(DECIMAL_PATTERN)
-
-
 def decimal_to_double(c: Column) -> Column:
     """Parse decimal text to double; NULL when it is not a decimal number."""
     t = trim_spaces(c)

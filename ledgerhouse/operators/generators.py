@@ -50,10 +50,6 @@ def date_dim(spark: SparkSession, start: str, end: str) -> DataFrame:
     return append_null_member(calendar_attributes(date_spine(spark, start, end))).select(*DATE_DIM_COLUMNS)
 
 
-def calendar_size(start: str, end: str) -> int:
-    return (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
-
-
 def number_readings(spark: SparkSession, low: int = 0, high: int = 200000) -> DataFrame:
     """Every integer from low to high inclusive with its lowercase English spelling."""
     return spark.range(int(low), int(high) + 1).select(

@@ -82,6 +82,9 @@ def run_checks(relations: dict[str, DataFrame], checks: DataFrame, bounded_paren
     Returns (check_id, model, column_name, test, failures, error_above).
     """
     spec = checks.collect()
+    unknown = {r["test"] for r in spec} - {"not_null", "unique", "relationships"}
+    if unknown:
+        raise ValueError(f"unknown kinds of check: {', '.join(sorted(map(str, unknown)))}")
     parts = []
     by_model: dict[str, list[str]] = {}
     for r in spec:

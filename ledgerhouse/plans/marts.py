@@ -4,18 +4,31 @@ The final landing is landing_rows with every delivered batch applied; silver, th
 fact and the dimensions are derived from it exactly as a full build would.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhouse.functions.money import revenue as revenue_agg
 from ledgerhouse.operators import silver as sv
 from ledgerhouse.operators import star
 from ledgerhouse.plans.context import Warehouse
+from ledgerhouse.sources.store import TableStore, new_work_dir
 
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned, parsed and re-keyed transactions, one row per transaction key."""
-    return Warehouse(spark, data_dir).silver
+    """Cleaned, parsed and re-keyed transactions, one row per transaction key, written as a table.
+
+    The landing rows that were dropped as repeated keys are counted in the table
+    `silver_repeated_keys` beside it.
+    """
+    wh = Warehouse(spark, data_dir)
+    landed = Observation("landed")
+    rows = wh.final_landing.observe(landed, F.count(F.lit(1)).alias("n"), F.max("load_timestamp").alias("mark"))
+    store = TableStore(spark, new_work_dir(spark, "silver"))
+    store.write("rows", sv.silver_transactions(rows, wh.vocab))
+    kept, mark = store.read("rows"), landed.get["mark"]
+    dropped = [(landed.get["n"] - kept.count(),)]
+    store.write("silver_repeated_keys", spark.createDataFrame(dropped, "dropped long"))
+    return kept.withColumn("load_timestamp", F.lit(mark).cast("timestamp"))
 
 
 def transaction_fact(spark: SparkSession, data_dir: str) -> DataFrame:

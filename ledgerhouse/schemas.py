@@ -54,10 +54,6 @@ CLEANED_TEXT = [
     "customer_city",
 ]
 
-RAW_LINE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in RAW_FIELDS]
-)
-
 LANDING_SCHEMA = T.StructType(
     [
         T.StructField(c, T.DoubleType() if c in NUMERIC_FIELDS else T.StringType())
@@ -109,5 +105,3 @@ DATE_DIM_COLUMNS = [
     "week_of_year",
     "quarter_of_year",
 ]
-
-REVENUE_TYPE = T.DecimalType(38, 2)
