@@ -103,7 +103,7 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     listed = small_side(listed.select("license", F.sha2("part", 256).alias("digest")))
 
     lines = docs.select("doc_id", document_key().alias("key"), canonical_lines(F.col("text")).alias("lines"))
-    paragraphs = F.filter(F.split("lines", r"\n ?(?:\n ?)+"), lambda p: F.btrim(p, F.lit(" \n")).contains("\n"))
+    paragraphs = F.filter(F.split("lines", r"\n[\n ]*\n"), lambda p: F.btrim(p, F.lit(" \n")).contains("\n"))
     single = F.transform(F.split("lines", "\n"), lambda line: F.trim(line))
     parts = F.concat(F.array(F.struct(joined(F.col("lines")).alias("part"), F.lit(True).alias("whole"))), *(
         F.transform(found, lambda part: F.struct(part.alias("part"), F.lit(False).alias("whole")))
