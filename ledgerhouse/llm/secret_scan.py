@@ -45,7 +45,7 @@ HIGH_SCORE = 3
 #: A type between a name and its value: `name: str | None = "x"`, `name: &'static str = "x"`.
 _TYPE = r"""(?:&?(?:'\w{1,50}[ \t]+)?[A-Za-z_][\w.]{0,99}(?:\[[^\]\n]{0,99}\]|<[^>\n]{0,99}>)?\??(?:[ \t]*\|[ \t]*[\w.]{1,99}){0,9}(?:[ \t]+=(?![=>~])|=(?=[ \t]*["'])))"""
 _SIGN = re.compile(
-    rf"""(?:["'](?:[ \t]*\])?)?[ \t]*(?::=|=>|:[ \t]*{_TYPE}|[:=])[ \t]*"""
+    rf"""(?::=|=>|:[ \t]*{_TYPE}|[:=])[ \t]*"""
     r"""(?:(?:[bBrRuUfF]{1,2}(?=["']))?(["'])((?:(?!\1)[^\\\n]|\\.)*)\1|([^\s"',;(){}\[\]<>]+))"""
 )
 _NAME_END = re.compile(r"[A-Za-z_$][\w$.-]*\Z", re.ASCII)
@@ -61,11 +61,26 @@ def name_score(name: str) -> int:
     return sum(NAME_SCORES.get(part.lower(), 0) for part in set(_NAME_PART.findall(name)))
 
 
+def _name_end(text: str, start: int, sign: int) -> int:
+    """Where the name before a sign ends: before blanks and the quote, or quote and bracket, that close it."""
+
+    def before_blanks(end: int) -> int:
+        while end > start and text[end - 1] in " \t":
+            end -= 1
+        return end
+
+    end = before_blanks(sign)
+    quote = before_blanks(end - 1) if end > start and text[end - 1] == "]" else end
+    return quote - 1 if quote > start and text[quote - 1] in "\"'" else end
+
+
 def assignments(text: str) -> list[tuple[str, str, int, int, bool]]:
     """(name, value, start and end of the value, quoted) of each assignment, in order."""
-    out = []
+    out, done = [], 0
     for m in _SIGN.finditer(text):
-        name = _NAME_END.search(text, max(0, m.start() - _LONGEST_NAME), m.start())
+        end = _name_end(text, done, m.start())
+        done = m.end()
+        name = _NAME_END.search(text, max(0, end - _LONGEST_NAME), end)
         if name:
             part = 2 if m[1] else 3
             out.append((name[0], m[part], m.start(part), m.end(part), bool(m[1])))
