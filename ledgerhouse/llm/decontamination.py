@@ -45,8 +45,10 @@ def with_ngrams(df: DataFrame) -> DataFrame:
 
     No filter follows here: Spark would push it below and cut the text into words twice.
     """
-    # A text that starts or ends with other characters would give an empty word there.
-    bare = F.regexp_replace(F.lower("text"), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+    # A text that starts or ends with other characters would give an empty word there. The look
+    # behind lets only the first character of a run start a match, so long runs take linear time.
+    other = r"[^\p{L}\p{N}]"
+    bare = F.regexp_replace(F.lower("text"), rf"^{other}+|{other}(?<=[\p{{L}}\p{{N}}]{other}){other}*+$", "")
     words = df.withColumn("_words", F.split(bare, r"[^\p{L}\p{N}]+"))
     run = ", ".join(f"_words[i + {k}]" for k in range(NGRAM))
     runs = F.expr(f"transform(sequence(0, size(_words) - {NGRAM}), i -> xxhash64({run}))")
