@@ -5,7 +5,7 @@ THRESHOLD. Candidates come from MinHash bands: each text gets BANDS hashes, each
 MinHash values, and texts that share one meet. Rows and bands are chosen for RECALL at the
 threshold. Texts connected by shared bands form a candidate group. Inside a group every
 pair is compared on the full n-gram sets. Groups are cut into blocks of BLOCK_NGRAMS
-n-grams and each pair of blocks is one unit of work, which returns counts and the edges of
+n-grams or BLOCK_TEXTS texts and each pair of blocks is one unit of work, which returns counts and the edges of
 a spanning forest. Pairs of documents never become rows, and no group must fit into a task.
 
 Equal texts count as one text with several documents.
@@ -31,6 +31,8 @@ THRESHOLD = 0.8
 RECALL = 0.997
 MOST_HASHES = 180
 BLOCK_NGRAMS = 250_000
+#: Most texts of a block, about: comparing two blocks takes memory for the square of their texts.
+BLOCK_TEXTS = 1_000
 MATRIX_CELLS = 16_000_000
 
 
@@ -151,9 +153,9 @@ def similarity_classes(docs: DataFrame, threshold: float = THRESHOLD, recall: fl
     hubs = keys.groupBy("band", "hash").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     groups = connected(keys.join(hubs, ["band", "hash"]).where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
 
-    # Blocks of a group hold about BLOCK_NGRAMS n-grams, counting one for each five characters.
+    # For the blocks, five characters count as one n-gram.
     members = groups.join(classes.select("node", "size"), "node")
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / (5 * BLOCK_NGRAMS)).alias("blocks"))
+    blocks = members.groupBy("root").agg(F.ceil(F.greatest(F.sum("size") / (5 * BLOCK_NGRAMS), F.count("*") / BLOCK_TEXTS)).alias("blocks"))
     members = members.join(blocks, "root").select("node", "root", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
     sets = texts.join(members, texts["id"] == members["node"]).select("node", "root", "blocks", "block", grams_of("text").alias("grams"))
     met = sets.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
