@@ -33,7 +33,8 @@ WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x
 ENDINGS = {1: ["s", "t", "m", "d"], 2: ["re", "ve", "ll"]}
 
 #: A task forgets the words it has encoded after so many, which bounds its memory.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+DECODED_AT_ONCE = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -164,7 +165,9 @@ def decode(ids: Column, spark: SparkSession, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
-        return decode_batch(lists, pa.array(shared.value, pa.large_binary()))
+        known = pa.array(shared.value, pa.large_binary())
+        parts = [decode_batch(lists.slice(at, DECODED_AT_ONCE), known) for at in range(0, len(lists), DECODED_AT_ONCE)]
+        return pa.concat_arrays(parts or [pa.array([], pa.binary())])
 
     return joined.asNondeterministic()(ids)
 
