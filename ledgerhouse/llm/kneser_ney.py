@@ -3,28 +3,38 @@
 Texts are read as lower-case letters with single spaces between words. A run of ORDER
 letters is packed into one 64-bit number, the oldest letter highest, so that its shorter
 ends and its context are a mask and a shift away. Runs are counted where the texts lie;
-only their counts travel. The models are fitted from at most MOST_GRAMS runs per class and
-four times as many in all, which bounds what is broadcast: beyond that, the rarest runs are
-left to the backoff.
+only their counts travel. Every run and every class counts, whatever the size of the corpus.
+
+Models of at most LOCAL_CELLS probabilities are broadcast to the texts. Larger ones stay
+spread over the cluster: texts are packed in slices, and a join gives each slice the
+probabilities of just the runs that occur in it. Both ways give the same measures.
 """
 
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerhouse.llm.textbatch import runs
 from ledgerhouse.llm.work import stored
 
 ORDER = 5
 BITS = 12
-MOST_GRAMS = 500_000
-MOST_CLASSES = 100
+#: Probabilities (runs times classes) that are broadcast at most, at four bytes each.
+LOCAL_CELLS = 32_000_000
+#: Bytes of text that share one table of probabilities.
+SHARED_BYTES = 16 << 20
+#: Parts of models that aren't broadcast.
+PARTS = 1024
+#: Runs of up to this length are known to every part of a model.
+SHORT = 2
 
 
 @cache
@@ -78,31 +88,14 @@ def count_runs(labelled: DataFrame) -> DataFrame:
     return labelled.select("label", "text").mapInArrow(counted, "label string, gram long, n long").groupBy("label", "gram").agg(F.sum("n").alias("n"))
 
 
-def bounded_counts(counts: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Per label its sorted runs and their counts, without the rarest where there are too many."""
-    counts = stored(counts, "counts")
-    power = F.floor(F.log2("n")).cast("int")
-    spread = counts.groupBy("label", power.alias("power")).agg(F.count("*").alias("grams"), F.sum("n").alias("n")).toPandas()
-    largest = spread.groupby("label").n.sum().nlargest(MOST_CLASSES).index
-    most = min(MOST_GRAMS, 4 * MOST_GRAMS // max(1, len(largest)))
-    least = []
-    for label in largest:
-        kept = spread[spread.label == label].sort_values("power", ascending=False)
-        fits = kept.power[kept.grams.cumsum() <= most]
-        least.append((label, int(2 ** fits.min()) if len(fits) else int(2 ** (kept.power.max() + 1))))
-    if not least:
-        return {}
-    bounds = [(i, *row) for i, row in enumerate(least)]
-    floors = counts.sparkSession.createDataFrame(bounds, "class int, label string, least long")
-    rows = counts.join(F.broadcast(floors), "label").where("n >= least").select("class", "gram", "n").toArrow()
-    owner, grams, n = (rows.column(c).to_numpy() for c in ("class", "gram", "n"))
-    out = {}
-    for i, (label, _) in enumerate(least):
-        mine = np.flatnonzero(owner == i)
-        mine = mine[np.argsort(grams[mine])]
-        if len(mine):
-            out[label] = grams[mine], n[mine]
-    return out
+def ends(grams: np.ndarray, order: int) -> np.ndarray:
+    """The last letters of each run."""
+    return grams & ((1 << (BITS * order)) - 1)
+
+
+def discount(ones: int, twos: int) -> float:
+    """What is taken off each count, from the numbers of runs seen once and twice."""
+    return min(0.95, max(0.1, ones / (ones + 2 * twos))) if ones else 0.1
 
 
 def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,62 +103,169 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == wanted
 
 
-class KneserNey:
-    """One class: per order the sorted runs with their probabilities and the contexts with their backoff weights."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, shared: np.ndarray | None = None):
-        """From sorted distinct runs and counts; lower orders come from the runs of `shared` if given."""
-        levels, below = [], grams if shared is None else shared
-        for order in range(ORDER - 1, 0, -1):
-            # A shorter run counts once for each letter that it was seen to follow.
-            below, types = np.unique(below & ((1 << (BITS * order)) - 1), return_counts=True)
-            levels.insert(0, (below, types))
-        self.levels = []
-        for order, (runs_, n) in enumerate([*levels, (grams, counts)], 1):
-            ones, twos = (n == 1).sum(), (n == 2).sum()
-            discount = min(0.95, max(0.1, ones / (ones + 2 * twos))) if ones else 0.1
-            contexts, first = np.unique(runs_ >> BITS, return_index=True)
-            total = np.add.reduceat(n, first)
-            size = np.diff(np.append(first, len(runs_)))
-            backoff = discount * size / total
-            each = np.repeat(np.arange(len(contexts)), size)
-            lower = np.full(len(runs_), 1 / (1 << BITS)) if order == 1 else self.probability(runs_, order - 1)
-            self.levels.append((runs_, (n - discount) / total[each] + backoff[each] * lower, contexts, backoff))
-
-    def probability(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Of the last letter of each run after the order - 1 letters before it."""
-        p = np.full(len(grams), 1 / (1 << BITS))
-        for k, (runs_, known, contexts, backoff) in enumerate(self.levels[:order], 1):
-            part = grams & ((1 << (BITS * k)) - 1)
-            at, seen = _find(contexts, part >> BITS)
-            p = np.where(seen, backoff[at] * p, p)
-            at, seen = _find(runs_, part)
-            p = np.where(seen, known[at], p)
-        return p
+class Level:
+    """The sorted runs of one length with their counts, and the totals of their contexts."""
+
+    def __init__(self, grams: np.ndarray, n: np.ndarray, taken: float | None = None):
+        self.grams, self.n = grams, n
+        self.discount = discount((n == 1).sum(), (n == 2).sum()) if taken is None else taken
+        self.contexts, first = np.unique(grams >> BITS, return_index=True)
+        self.total = np.add.reduceat(n, first) if len(n) else n
+        self.types = np.diff(np.append(first, len(grams)))
+
+    def refine(self, wanted: np.ndarray, p: np.ndarray) -> np.ndarray:
+        """Probabilities of the last letters of runs, given those after one letter less."""
+        if not len(self.grams):
+            return p
+        context, seen = _find(self.contexts, wanted >> BITS)
+        at, known = _find(self.grams, wanted)
+        own = np.where(known, self.n[at] - self.discount, 0)
+        return np.where(seen, (own + self.discount * self.types[context] * p) / self.total[context], p)
+
+
+class Basis:
+    """What all parts of the models share: classes, discounts and the counts of short runs.
+
+    Shorter runs count once for each letter that they were seen to follow. With
+    `share_backoff` these counts are taken over all classes together.
+    """
+
+    def __init__(self, counts: DataFrame, share_backoff: bool):
+        self.shared = share_backoff
+        below = counts.select(F.lit("").alias("label") if share_backoff else F.col("label"), "gram").distinct()
+        levels = {ORDER: counts}
+        for order in range(ORDER - 1, SHORT - 1, -1):
+            end = F.col("gram").bitwiseAND(F.lit((1 << (BITS * order)) - 1))
+            levels[order] = below = below.groupBy("label", end.alias("gram")).agg(F.count("*").alias("n"))
+        tallies = [
+            level.groupBy("label").agg(F.lit(order).alias("order"), F.count_if(F.col("n") == 1).alias("ones"), F.count_if(F.col("n") == 2).alias("twos"), F.count("*").alias("runs"))
+            for order, level in levels.items()
+            if order > SHORT
+        ]
+        rows = reduce(DataFrame.union, tallies).collect()
+        self.discounts = {(r.label, r.order): discount(r.ones, r.twos) for r in rows}
+        self.labels = sorted(r.label for r in rows if r.order == ORDER)
+        self.runs = sum(r.runs for r in rows if r.order == ORDER)
+        # At most one row for each pair of letters and class, however large the corpus.
+        pairs = levels[SHORT].orderBy("label", "gram").toPandas()
+        self.short = {}
+        for label, own in pairs.groupby("label"):
+            grams, n = own.gram.to_numpy(), own.n.to_numpy()
+            self.short[label] = [Level(*np.unique(ends(grams, 1), return_counts=True)), Level(grams, n)]
 
 
 class Models:
-    """The models of several classes, with the log probabilities of all runs that any of them knows."""
+    """The models of all classes, from all counted runs or from all that share the two letters before their last."""
 
-    def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]], share_backoff: bool = False):
-        self.labels = sorted(counts)
-        shared = np.unique(np.concatenate([counts[c][0] for c in self.labels])) if counts else np.zeros(0, np.int64)
-        self.models = [KneserNey(*counts[c], shared if share_backoff else None) for c in self.labels]
-        self.known, self.table = shared, self._log(shared)
+    def __init__(self, basis: Basis, labels: pa.ChunkedArray, grams: np.ndarray, n: np.ndarray):
+        self.labels, self.classes = basis.labels, []
+        self.known, self.table = np.unique(grams), None
+        for label in basis.labels:
+            mine = np.flatnonzero(pc.equal(labels, label).to_numpy())
+            mine = mine[np.argsort(grams[mine])]
+            levels = [Level(grams[mine], n[mine], basis.discounts[label, ORDER])]
+            source, below = ("", self.known) if basis.shared else (label, grams[mine])
+            for order in range(ORDER - 1, SHORT, -1):
+                below, types = np.unique(ends(below, order), return_counts=True)
+                levels.insert(0, Level(below, types, basis.discounts[source, order]))
+            self.classes.append([*basis.short[source], *levels])
+
+    def evaluate(self, grams: np.ndarray) -> np.ndarray:
+        """Log probabilities: a row for each class, a column for each run."""
+        out = np.zeros((len(self.classes), len(grams)), np.float32)
+        for row, levels in zip(out, self.classes):
+            p = np.full(len(grams), 1 / (1 << BITS))
+            for order, level in enumerate(levels, 1):
+                p = level.refine(ends(grams, order), p)
+            row[:] = np.log(p)
+        return out
 
-    def _log(self, grams: np.ndarray) -> np.ndarray:
-        return np.log([m.probability(grams) for m in self.models]).astype(np.float32).reshape(len(self.models), len(grams))
+    def with_table(self) -> "Models":
+        """Remembers the log probabilities of all counted runs."""
+        self.table = self.evaluate(self.known)
+        return self
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """A row for each class, a column for each run."""
+        if not len(self.known):
+            return self.evaluate(grams)
         at, seen = _find(self.known, grams)
         out = self.table[:, at]
         if not seen.all():
-            out[:, ~seen] = self._log(grams[~seen])
+            out[:, ~seen] = self.evaluate(grams[~seen])
         return out
 
 
-def per_run(models: Models, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+#: From texts and a function that gives the log probabilities of runs, a struct for each text.
+Measure = Callable[[pa.Array, Callable[[np.ndarray], np.ndarray], list[str]], pa.StructArray]
+
+
+def _in_parts(texts: pa.Array, measure: Measure, logs: Callable[[np.ndarray], np.ndarray], labels: list[str]) -> pa.Array:
+    parts = [measure(part, logs, labels) for part in runs(texts)]
+    return pa.concat_arrays(parts) if parts else measure(texts, logs, labels)
+
+
+def measured(docs: DataFrame, learn: Column, measure: Measure, fields: str, share_backoff: bool = False, local_cells: int = LOCAL_CELLS) -> DataFrame:
+    """docs with a struct `measures` in place of the text; the models learn from (label, text) of the rows where `learn` holds."""
+    counts = stored(count_runs(docs.where(learn & F.col("label").isNotNull())), "letter-runs")
+    basis = Basis(counts, share_backoff)
+    if basis.runs * len(basis.labels) > local_cells:
+        return _measured_by_join(docs, counts, basis, measure, fields)
+    rows = counts.toArrow()
+    models = docs.sparkSession.sparkContext.broadcast(Models(basis, rows["label"], rows["gram"].to_numpy(), rows["n"].to_numpy()).with_table())
+
+    @F.arrow_udf(fields)
+    def measures(texts: pa.Array) -> pa.Array:
+        return _in_parts(texts, measure, models.value.log_probabilities, models.value.labels)
+
+    return docs.withColumn("measures", measures.asNondeterministic()("text")).drop("text")
+
+
+def _measured_by_join(docs: DataFrame, counts: DataFrame, basis: Basis, measure: Measure, fields: str) -> DataFrame:
+    """As `measured`, with models of any size: each slice of texts gets the probabilities of its own runs."""
+    shared = docs.sparkSession.sparkContext.broadcast(basis)
+
+    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            at = 0
+            for texts in runs(batch.column("text"), SHARED_BYTES):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(batch.slice(at, len(texts)))
+                at += len(texts)
+                grams = np.unique(np.concatenate([pd.unique(letter_runs(part)[0]) for part in runs(texts)]))
+                columns = [pa.array([number]), pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([grams], pa.list_(pa.int64()))]
+                yield pa.record_batch(columns, ["slice", "rows", "grams"])
+                number += 1
+
+    def evaluated(part: pa.Table) -> pa.Table:
+        labels, grams, n = part["label"], part["gram"].to_numpy(), part["n"].to_numpy()
+        counted = n > 0
+        wanted = grams[~counted]
+        logs = Models(shared.value, labels.filter(pa.array(counted)), grams[counted], n[counted]).evaluate(wanted)
+        lists = pa.ListArray.from_arrays(np.arange(len(wanted) + 1, dtype=np.int32) * len(logs), logs.T.ravel())
+        return pa.table({"gram": wanted, "logs": lists})
+
+    def joined(texts: pa.Table, table: pa.Table) -> pa.Table:
+        order = np.argsort(table["gram"].to_numpy())
+        grams = table["gram"].to_numpy()[order]
+        values = table["logs"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        logs = values.reshape(len(grams), len(shared.value.labels))[order].T
+        rows = pa.ipc.open_stream(texts["rows"][0].as_buffer()).read_all()
+        measures = _in_parts(rows["text"].combine_chunks(), measure, lambda g: logs[:, np.searchsorted(grams, g)], shared.value.labels)
+        return rows.drop_columns("text").append_column("measures", measures)
+
+    slices = stored(docs.mapInArrow(sliced, "slice long, rows binary, grams array<long>"), "slices")
+    needed = slices.select(F.col("slice").alias("reader"), F.explode("grams").alias("gram"))
+    both = counts.select("label", "gram", "n").union(needed.select(F.lit(None).cast("string"), "gram", F.lit(0).cast("long")).distinct())
+    before_last = F.shiftright("gram", BITS).bitwiseAND(F.lit((1 << (2 * BITS)) - 1))
+    logs = both.groupBy(F.pmod(F.xxhash64(before_last), F.lit(PARTS)).alias("part")).applyInArrow(evaluated, "gram long, logs array<float>")
+    tables = needed.join(logs, "gram")
+    schema = StructType([*docs.drop("text").schema.fields, *StructType.fromDDL(f"measures struct<{fields}>").fields])
+    return slices.select("slice", "rows").groupBy("slice").cogroup(tables.groupBy("reader")).applyInArrow(joined, schema)
+
+
+def per_run(logs: Callable[[np.ndarray], np.ndarray], grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log probabilities of the distinct runs, and for each run its column there."""
     codes, distinct = pd.factorize(grams)
-    return models.log_probabilities(distinct), codes
+    return logs(distinct), codes

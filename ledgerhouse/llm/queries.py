@@ -70,8 +70,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the labels is held out."""
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    known = labels.where(~held_out & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("string").alias("label"))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs["text"], docs.join(small_side(known), "doc_id")).alias("score"))
+    known = labels.where(~held_out & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("string").alias("label"))
+    labelled = docs.select("doc_id", held_out.alias("held_out"), "text").join(small_side(known), "doc_id", "left")
+    scored = toxicity.with_toxicity(labelled)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -79,9 +80,8 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; a third of the documents is held out."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    known = docs.where(~held_out & F.col("lang").isNotNull()).select(F.col("lang").alias("label"), "text")
-    guessed = docs.select("doc_id", held_out.alias("held_out"), language_id.language(docs["text"], known).alias("g"))
-    return guessed.select("doc_id", "held_out", "g.*")
+    label = F.when(~held_out, F.col("lang"))
+    return language_id.with_language(docs.select("doc_id", held_out.alias("held_out"), "text", label.alias("label")))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
