@@ -85,6 +85,11 @@ def interleave(docs: DataFrame, weights: dict[str, float] | None = None, block_c
     each source gets its size to the power TEMPER. Where weights are given, the sources
     without one share the least. Columns of docs that are named like a result are replaced.
     """
+    # The columns of this job start with an underscore; those of docs that do so too step aside.
+    free = "_" * max(map(len, docs.columns))
+    aside = {c: f"{free}{c}" for c in docs.columns if c.startswith("_")}
+    columns = [F.col(aside.get(c, c)).alias(c) for c in docs.columns if c not in RESULT]
+    docs = docs.withColumnsRenamed(aside)
     source = F.coalesce(F.col("source").cast("string"), F.lit("(no source)"))
     chars = F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1)).cast("long")
     random = F.xxhash64(document_key(), F.lit(seed))
@@ -116,7 +121,7 @@ def interleave(docs: DataFrame, weights: dict[str, float] | None = None, block_c
     mixed = placed.withColumn("_span", F.floor(F.col("mix_block") / SPAN)).join(F.broadcast(plan), ["mix_source", "_span"])
     nth = (F.col("mix_block") % SPAN).cast("int")
     mixed = mixed.withColumns({"mix_slot": F.get("_slots", nth), "mix_phase": F.get("_phases", nth)})
-    return mixed.select(*[c for c in docs.columns if c not in RESULT], *RESULT)
+    return mixed.select(*columns, *RESULT)
 
 
 def in_mixed_order(docs: DataFrame, **options) -> DataFrame:

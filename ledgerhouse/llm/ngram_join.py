@@ -180,7 +180,8 @@ def keep_one_per_class(docs: DataFrame) -> DataFrame:
 
     Different texts that share a doc_id are compared as documents of their own.
     """
-    row, key = "_document_row", "_document_key"
+    free = "_" * max(map(len, docs.columns))  # longer than any column's name, so that none is overwritten
+    row, key = f"{free}row", f"{free}key"
     named = docs.withColumns({key: document_key(), row: F.xxhash64(document_key(), F.coalesce("text", F.lit("")))})
     classes = similarity_classes(named.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "class_id").distinct()
     first = classes.join(named.select(row, key).distinct(), row).groupBy("class_id").agg(F.min(F.struct(key, row)).alias("first"))

@@ -2,7 +2,7 @@
 
 Every byte covered by a stretch of LENGTH bytes that also starts earlier (in a document
 with a smaller doc_id, or further up in the same one) is removed. This is what sorting all
-suffixes would find, done by prefix doubling on a sparse set of suffixes. Texts that equal
+suffixes would find, but only selected positions are grouped, by hashes of what follows. Texts that equal
 an earlier one as a whole are repeats from end to end and are left out first; they can't be
 the earliest place of any stretch. Then:
 
