@@ -2,8 +2,8 @@
 
 Marts aggregate the fact by the dimension key first (partial aggregation on the map
 side, so a hot customer or country collapses before the shuffle) and join the much
-smaller aggregate to the dimension. The calendar is bounded by its configured range
-and is broadcast; customer, product and location dimensions grow with the data and
+smaller aggregate to the dimension. The calendar comes marked for broadcast where its
+configured range is small enough; customer, product and location dimensions grow with the data and
 are left to the planner (AQE turns a small one into a broadcast at run time).
 """
 
@@ -23,13 +23,11 @@ def _exact_sum(df: DataFrame) -> DataFrame:
 
 
 def _calendar(date_dim: DataFrame) -> DataFrame:
-    return F.broadcast(
-        date_dim.where(F.col("date").isNotNull()).select(
-            F.col("date"),
-            F.col("year_number").alias("year"),
-            F.col("month_of_year").alias("month"),
-            F.col("quarter_of_year").alias("quarter"),
-        )
+    return date_dim.where(F.col("date").isNotNull()).select(
+        F.col("date"),
+        F.col("year_number").alias("year"),
+        F.col("month_of_year").alias("month"),
+        F.col("quarter_of_year").alias("quarter"),
     )
 
 

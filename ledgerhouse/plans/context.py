@@ -6,15 +6,16 @@ data-quality assertions (dq_checks), the generated ranges (build_ranges) and the
 amount tables used by the number-word reports.
 """
 
+from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators import generators as gen
 from ledgerhouse.operators import landing as ld
 from ledgerhouse.operators import silver as sv
-from ledgerhouse.sources.store import TableStore, new_work_dir
+from ledgerhouse.sources.store import materialized
 
 
 class Warehouse:
@@ -66,7 +67,8 @@ class Warehouse:
     @cached_property
     def date_dim(self) -> DataFrame:
         start, end = self.calendar_range
-        return gen.date_dim(self.spark, start, end).cache()
+        days = (date.fromisoformat(end) - date.fromisoformat(start)).days
+        return gen.broadcast_if_bounded(gen.date_dim(self.spark, start, end).cache(), days + 1)
 
     @property
     def calendar_bounds(self):
@@ -84,20 +86,22 @@ class Warehouse:
         """landing_rows after every batch of txn_files, applied in batch_ts order."""
         return ld.apply_batches(self.landing_rows, self.txn_files)
 
-    @cached_property
-    def final_mark(self):
-        """The greatest stamp of the final landing (max over all versions, no window needed)."""
-        versions = ld.landing_versions(self.landing_rows, ld.accepted_lines(self.txn_files))
-        return ld.mark_value(versions)
-
     @cached_property
     def silver(self) -> DataFrame:
-        silver = sv.silver_transactions(self.final_landing, self.vocab, stamp=self.final_mark)
-        if not self.materialize:
-            return silver
-        store = TableStore(self.spark, new_work_dir(self.spark, "silver"))
-        store.write("silver", silver)
-        return store.read("silver")
+        if self.materialize:
+            return self._written_silver()
+        # The greatest stamp over all versions, as a subquery: reports that don't use the stamp never run it.
+        versions = ld.landing_versions(self.landing_rows, ld.accepted_lines(self.txn_files))
+        stamp = versions.agg(F.max("load_timestamp")).scalar()
+        return sv.silver_transactions(self.final_landing, self.vocab, stamp=stamp)
+
+    def _written_silver(self) -> DataFrame:
+        """Silver as a table. The stamp of the build is observed while it is written."""
+        landed = Observation("landed")
+        rows = self.final_landing.observe(landed, F.max("load_timestamp").alias("mark"))
+        silver = materialized(sv.silver_transactions(rows, self.vocab), "silver")
+        stamp = F.lit(landed.get["mark"]).cast("timestamp")
+        return silver.withColumn("load_timestamp", stamp)
 
     @cached_property
     def fact(self) -> DataFrame:

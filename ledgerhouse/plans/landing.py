@@ -10,7 +10,6 @@ from ledgerhouse.functions.dates import parse_date
 from ledgerhouse.functions.keys import TRANSACTION_KEY_PARTS, surrogate_key
 from ledgerhouse.functions.text import blank_to_null
 from ledgerhouse.operators import landing as ld
-from ledgerhouse.operators import silver as sv
 from ledgerhouse.plans.context import Warehouse
 from ledgerhouse.schemas import CLEANED_TEXT, LANDING_COLUMNS, RAW_FIELDS
 from ledgerhouse.sources.store import TableStore, materialized, new_work_dir
@@ -40,8 +39,8 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final landing rows strictly newer than the mark of silver built from landing_rows."""
     wh = Warehouse(spark, data_dir)
-    target = sv.silver_transactions(wh.landing_rows, wh.vocab, stamp=ld.mark_value(wh.landing_rows))
-    mark = ld.mark_value(target)
+    # A full build stamps every silver row with the greatest stamp of its landing rows.
+    mark = ld.mark_value(wh.landing_rows)
     return ld.newer_than(wh.final_landing, mark).select("transaction_id", "load_timestamp")
 
 

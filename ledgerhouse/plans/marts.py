@@ -53,7 +53,7 @@ def location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts joined to their location."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse(spark, data_dir, materialize=True)
     joined = star.star_join(wh.fact, wh.location_dim, "customer_location_id")
     return joined.select("transaction_id", "customer_location_id", "city", "country", "quantity", "price")
 
@@ -75,31 +75,31 @@ def sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time revenue per customer key."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse(spark, data_dir, materialize=True)
     return star.sales_by_customer(wh.fact, wh.customer_dim)
 
 
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time revenue per country."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse(spark, data_dir, materialize=True)
     return star.sales_by_country(wh.fact, wh.location_dim)
 
 
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time revenue and units per product."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse(spark, data_dir, materialize=True)
     return star.sales_by_product(wh.fact, wh.product_dim)
 
 
 def sales_country_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by country and calendar month."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse(spark, data_dir, materialize=True)
     return star.sales_country_monthly(wh.fact, wh.location_dim, wh.date_dim)
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 customers with the highest all-time revenue."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse(spark, data_dir, materialize=True)
     return star.top_customers(star.sales_by_customer(wh.fact, wh.customer_dim), wh.customer_dim, 100)
 
 
@@ -175,10 +175,8 @@ def parse_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per calendar month (HyperLogLog++, 1% standard error)."""
     wh = Warehouse(spark, data_dir)
-    cal = F.broadcast(
-        wh.date_dim.where(F.col("date").isNotNull()).select(
-            F.col("date").alias("transaction_date"), F.col("year_number").alias("year"), F.col("month_of_year").alias("month")
-        )
+    cal = wh.date_dim.where(F.col("date").isNotNull()).select(
+        F.col("date").alias("transaction_date"), F.col("year_number").alias("year"), F.col("month_of_year").alias("month")
     )
     dated = wh.fact.join(cal, "transaction_date", "inner")
     return dated.groupBy("year", "month").agg(
@@ -188,7 +186,7 @@ def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> Dat
 
 def approx_line_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of line revenue per country (mergeable sketches)."""
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse(spark, data_dir, materialize=True)
     lines = star.star_join(wh.fact, wh.location_dim, "customer_location_id").select(
         "country", (F.col("quantity") * F.col("price")).alias("line_revenue")
     ).where(F.col("line_revenue").isNotNull())

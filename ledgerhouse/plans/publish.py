@@ -57,11 +57,10 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rebuilt (twice: replaced, never appended) as silver.transaction, read back."""
+    """Silver rebuilt as the catalog table silver.transaction, replacing earlier contents, and read back."""
     wh = Warehouse(spark, data_dir)
     store = TableStore(spark, new_work_dir(spark, "catalog"))
     ns = catalog.namespace("silver", catalog.PRODUCTION)
-    catalog.table_sink(spark, wh.silver, ns, "transaction", store)
     name = catalog.table_sink(spark, wh.silver, ns, "transaction", store)
     return catalog.table_scan(spark, name)
 

@@ -6,11 +6,19 @@ from ledgerhouse.operators import quality as qa
 from ledgerhouse.operators import star
 from ledgerhouse.plans.context import Warehouse
 from ledgerhouse.schemas import SILVER_COLUMNS
-from ledgerhouse.sources.store import TableStore, new_work_dir
+from ledgerhouse.sources.store import TableStore, materialized, new_work_dir
 
 UNIQUE_SILVER_COLUMNS = ["transaction_id", "customer_email", "customer_phone"]
 
 
+def stored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse with its landing, silver and dimensions written once, since every check reads them again."""
+    wh = Warehouse(spark, data_dir, materialize=True)
+    for name in ("final_landing", "customer_dim", "product_dim", "location_dim"):
+        setattr(wh, name, materialized(getattr(wh, name), name))
+    return wh
+
+
 def warehouse_relations(wh: Warehouse) -> dict[str, DataFrame]:
     """The eleven relations of a full build over the final landing, by model name."""
     return {
@@ -34,7 +42,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values of silver's unique columns (values, not rows)."""
-    silver = Warehouse(spark, data_dir).silver
+    silver = Warehouse(spark, data_dir, materialize=True).silver
     parts = [qa.unique_failures(silver, c) for c in UNIQUE_SILVER_COLUMNS]
     out = parts[0]
     for p in parts[1:]:
@@ -62,7 +70,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 58 assertions over the warehouse, recorded as a table and read back."""
-    wh = Warehouse(spark, data_dir, materialize=True)
+    wh = stored_warehouse(spark, data_dir)
     report = qa.quality_report(qa.run_checks(warehouse_relations(wh), wh.table("dq_checks")))
     store = TableStore(spark, new_work_dir(spark, "quality"))
     store.write("quality_report", report)
@@ -71,6 +79,4 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which relations have errors and which are held back by an upstream error."""
-    wh = Warehouse(spark, data_dir, materialize=True)
-    report = qa.quality_report(qa.run_checks(warehouse_relations(wh), wh.table("dq_checks")))
-    return qa.quality_gate(spark, report)
+    return qa.quality_gate(spark, quality_report(spark, data_dir))
