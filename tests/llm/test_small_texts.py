@@ -65,6 +65,30 @@ def test_each_of_many_sources_has_its_own_place_in_the_mix(spark):
     assert mixing.in_mixed_order(docs.limit(0)).count() == 0
 
 
+def test_stretches_carry_no_deviation_on(spark):
+    sizes = {"big": 700, "mid": 300, "low": 90, "rare": 3}
+    docs = [(s, "x" * (1 + k % 7)) for s, n in sizes.items() for k in range(n)]
+    docs = spark.createDataFrame([(k, text, s) for k, (s, text) in enumerate(docs)], "doc_id long, text string, source string")
+    weights = {"big": 0.4, "mid": 0.4, "low": 0.15, "rare": 0.05}
+    rows = mixing.interleave(docs, weights, block_chars=20, stretch_blocks=25).orderBy("mix_slot", "mix_offset").collect()
+    assert sorted(r.doc_id for r in rows) == list(range(1093))
+    assert len({(r.mix_source, r.mix_block) for r in rows}) == len({r.mix_slot for r in rows})
+    total = {s: sum(len(r.text) for r in rows if r.source == s) for s in sizes}
+    given, furthest = dict.fromkeys(sizes, 0), 0
+    for r in rows:
+        given[r.source] += len(r.text)
+        # The flow gives each source its weight's share until it is used up; find how far it is by bisection.
+        low, high = 0.0, 1e6
+        for _ in range(60):
+            time = (low + high) / 2
+            low, high = (time, high) if sum(min(w * time, total[s]) for s, w in weights.items()) < sum(given.values()) else (low, time)
+        furthest = max(furthest, *(abs(given[s] - min(w * low, total[s])) for s, w in weights.items()))
+    # One block, the document that reaches over its end, and the shorter last blocks of a stretch.
+    assert furthest < 20 + 7 + 20
+    ends = [max(r.mix_slot for r in rows if r.source == s) for s in sizes]
+    assert all(r.mix_phase == sum(end < r.mix_slot for end in ends) for r in rows)
+
+
 def test_different_texts_with_one_id_are_both_kept(spark):
     one, two = " ".join(f"a{k}" for k in range(60)), " ".join(f"b{k}" for k in range(60))
     docs = [(5, one), (5, two), (5, two), (5, two + " end"), (7, one + " end"), (8, two), (9, None)]
