@@ -11,6 +11,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerhouse.operators import landing as ld
+from ledgerhouse.operators import silver as sv
 from ledgerhouse.plans.context import Warehouse
 from ledgerhouse.plans.incremental import FACT, LANDING, LOCATIONS, QUARANTINE, SILVER, IncrementalWarehouse
 from ledgerhouse.schemas import LANDING_SCHEMA, RAW_FIELDS
@@ -152,3 +153,16 @@ def test_compacted_table_keeps_its_rows_and_its_past(spark):
     assert store.changes(SILVER).count() == len(now)
     assert _sorted_rows(store.read(SILVER)) == now
     assert _sorted_rows(store.read(SILVER, until=T[1])) == then
+
+
+def test_silver_moves_no_dimension_keys(spark):
+    wh = _warehouse(spark, _empty_landing(spark), _folder(spark, "data"))
+    landed = ld.change_log(_lines(spark)).drop("file_name", "file_row")
+    silver = sv.silver_transactions(landed, wh.vocab)
+    # Only the transaction key is worked out before rows are brought together by it.
+    plan = silver._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("row_number()", 1)[1].count("md5(") == 1
+    row = silver.where("customer_email = 'b@x'").first()
+    cleaned = sv.clean_transactions(landed, wh.vocab).where("customer_email = 'b@x'").first()
+    for key in ("customer_id", "product_id", "customer_location_id"):
+        assert row[key] == cleaned[key]
