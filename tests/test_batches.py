@@ -166,3 +166,13 @@ def test_silver_moves_no_dimension_keys(spark):
     cleaned = sv.clean_transactions(landed, wh.vocab).where("customer_email = 'b@x'").first()
     for key in ("customer_id", "product_id", "customer_location_id"):
         assert row[key] == cleaned[key]
+
+
+def test_a_load_looks_at_one_version_however_many_there_are(spark, monkeypatch):
+    store = TableStore(spark, _folder(spark, "store"))
+    for day in T[:2]:
+        store.write_changes("t", spark.createDataFrame([("A", day)], "id string, load_timestamp timestamp_ntz"), "id")
+    monkeypatch.setattr(store, "_versions", None)
+    store.write_changes("t", spark.createDataFrame([(7, T[2])], "id int, load_timestamp timestamp_ntz"), "id")
+    monkeypatch.undo()
+    assert [r.id for r in store.read("t").orderBy("id").collect()] == ["7", "A"]
