@@ -18,7 +18,7 @@ from ledgerhouse.operators.groups import same_person
 from ledgerhouse.plans import incremental as inc
 from ledgerhouse.plans.context import Warehouse
 from ledgerhouse.plans.customers import cohorts, person_records
-from ledgerhouse.schemas import LANDING_COLUMNS, RAW_FIELDS
+from ledgerhouse.schemas import LANDING_COLUMNS, LANDING_SCHEMA, RAW_FIELDS
 from ledgerhouse.sources.store import TableStore
 
 STAMPS = [dt.datetime(2021, 1, 30, 1, 30), dt.datetime(2021, 1, 31, 1, 30), dt.datetime(2021, 2, 1, 1, 30)]
@@ -154,6 +154,15 @@ def test_partial_lines_set_only_what_they_carry(spark):
     assert {tuple(r) for r in got} == {("A", None, "5", "a@x", 2), ("B", None, None, "b@x", 1), ("Z", 4.0, "1", "z@x", 1)}
 
 
+def test_partial_lines_move_once_as_they_are(spark):
+    landing = spark.createDataFrame([], LANDING_SCHEMA)
+    extra = {"header": F.array(F.lit("transaction_id"), F.lit("price")), "delivery": F.lit(1), "file_name": F.lit("a"), "file_row": F.lit(2), "batch_ts": F.lit(STAMPS[0])}
+    lines = spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in RAW_FIELDS]).withColumns(extra)
+    plan = ld.apply_partial_lines(landing, lines)._jdf.queryExecution().executedPlan().toString()
+    # Inputs are printed below what reads them, so no aggregate comes before the only shuffle.
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
 def test_customers_are_joined_through_chains(spark):
     chain = [(f"{k:03}", "N", "M", f"e{(k + 1) // 2}@x", f"p{k // 2}") for k in range(40)]
     shared = [(f"s{k}", f"N{k}", None, "all@x", None) for k in range(30)]  # one email alone joins nobody
