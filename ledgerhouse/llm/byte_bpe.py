@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhouse.llm.textbatch import TextBatch
+from ledgerhouse.llm.textbatch import TextBatch, runs
 
 SIGN, LETTER, DIGIT, WHITE = range(4)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -137,7 +137,7 @@ def encode(text: Column, spark: SparkSession, ranks: dict[bytes, int]) -> Column
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        parts = [encode_batch(batch, ids_of) for batch in TextBatch.slices(texts)]
+        parts = [encode_batch(batch, ids_of) for batch in map(TextBatch.of, runs(texts))]
         return pa.concat_arrays(parts or [pa.array([], pa.list_(pa.int32()))])
 
     return ids.asNondeterministic()(text)

@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+#: Hashing takes several arrays of 8 bytes for each byte of a batch, in every task at once.
+BATCH_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -81,8 +83,8 @@ class TextBatch:
 
     @staticmethod
     def slices(texts: pa.Array, lower: bool = False) -> Iterator["TextBatch"]:
-        """The texts in the runs of `runs`, in order."""
-        return (TextBatch.of(run, lower) for run in runs(texts))
+        """The texts in runs of about BATCH_BYTES, in order."""
+        return (TextBatch.of(run, lower) for run in runs(texts, BATCH_BYTES))
 
     def take(self, keep: np.ndarray) -> "TextBatch":
         """The texts that a boolean mask keeps."""
@@ -97,7 +99,9 @@ class TextBatch:
         """A 64-bit hash of each span's bytes, the same wherever the span lies."""
         forward, back = powers(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * forward[: len(self.data)], out=sums[1:])
+        np.add(self.data, np.uint64(1), out=sums[1:], dtype=np.uint64)
+        sums[1:] *= forward[: len(self.data)]
+        np.cumsum(sums[1:], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

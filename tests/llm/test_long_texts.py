@@ -3,8 +3,11 @@
 import random
 import re
 import time
+import tracemalloc
 
-from ledgerhouse.llm import decontamination, license_scan, ngram_join, secret_scan
+import pyarrow as pa
+
+from ledgerhouse.llm import decontamination, license_scan, ngram_join, quality_rules, secret_scan
 
 LONG = [" " * 1_000_000, "\n" * 1_000_000, "\n " * 500_000, "-" * 1_000_000]
 
@@ -72,3 +75,15 @@ def test_similar_texts_match_brute_force_in_any_blocks(spark, monkeypatch):
             assert rows[a].n_links == len({texts[b] for b in near})
             assert all(rows[a].class_id == rows[b].class_id for b in near)
         assert rows[500].class_id == 500 and rows[501].n_links == 0
+
+
+def test_quality_rules_need_little_memory_for_many_texts():
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(2000)]
+    texts = pa.array([" ".join(draw.choices(words, k=300)) for _ in range(5000)])
+    tracemalloc.start()
+    try:
+        quality_rules._assess(texts, quality_rules.RULES)
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
